@@ -31,16 +31,18 @@ def collect_history(
     history: str = "history_all",
     first: str = "first_period",
 ) -> DataFrame:
-    """One row per key: all facts as an array of structs sorted by (period, order_within).
+    """One row per key: its distinct facts as an array of structs sorted by (period, order_within).
 
     Struct fields are ``period``, ``order_within`` and ``fields`` in that order, so the
-    natural struct ordering of ``array_sort`` gives the history order.
+    natural struct ordering of ``array_sort`` gives the history order. The items are
+    collected as a set, so rows delivered twice count once without a separate
+    distinct (and its shuffle); repeats collapse in the map-side partial aggregate.
     """
     names = [period, *[c for c in order_within if c != period]]
     names += [c for c in fields if c not in names]
     item = F.struct(*[F.col(c) for c in names])
     return facts.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(item)).alias(history),
+        F.array_sort(F.collect_set(item)).alias(history),
         F.min(period).alias(first),
     )
 

@@ -77,13 +77,13 @@ def scd2_backfill(
 
     ``carry`` columns are descriptive and constant per key; they ride along. The two
     windows and the aggregate share the one shuffle by key (none at all when the
-    snapshots already arrive partitioned by key).
+    snapshots already arrive partitioned by key). Tracked and carried values are
+    constant within a run, so they are grouping keys and the aggregate holds only
+    the two period bounds (a hash aggregate, no sort).
     """
     upto = snapshots.where(F.col(period) <= F.lit(as_of))
     s = streaks(upto, keys, period, tracked)
-    return s.groupBy(*keys, "streak_identifier").agg(
-        *[F.first(c).alias(c) for c in carry],
-        *[F.first(t).alias(t) for t in tracked],
+    return s.groupBy(*keys, "streak_identifier", *carry, *tracked).agg(
         F.min(period).alias(start),
         F.max(period).alias(end),
     ).select(*keys, *carry, *tracked, start, end, F.lit(as_of).alias(as_of_name))

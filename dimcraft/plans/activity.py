@@ -57,10 +57,11 @@ def active_pairs(events: DataFrame) -> DataFrame:
 
 
 def datelist_snapshots(pairs: DataFrame, through: dt.date, since: dt.date | None = None) -> DataFrame:
-    """users_cumulated rows for days ``[since or first, through]`` from (user_id, day) pairs.
+    """users_cumulated rows for days ``[since or first, through]`` from (user_id, day) rows.
 
-    One shuffle collects each user's active days (at most one per day) into a
-    sorted array; each daily row is a filter of it.
+    One shuffle collects each user's distinct active days into a sorted array (a
+    set, combined map-side, so a heavy user ships at most one entry per day and
+    task); each daily row is a filter of it. Repeated pairs are fine.
     """
     upto = pairs.where(F.col("day") <= F.lit(through))
     collected = upto.groupBy("user_id").agg(
@@ -76,9 +77,12 @@ def datelist_snapshots(pairs: DataFrame, through: dt.date, since: dt.date | None
 
 
 def datelist_step(prev: DataFrame, pairs: DataFrame, day: dt.date) -> DataFrame:
-    """users_cumulated for ``day`` from the rows of the day before and the day's active users."""
-    cur = pairs.where(F.col("day") == F.lit(day)).select(
-        "user_id", F.array(F.col("day")).alias("_today")
+    """users_cumulated for ``day`` from the rows of the day before and the day's active users.
+
+    ``pairs`` holds (user_id, day) rows, repeats allowed.
+    """
+    cur = pairs.where(F.col("day") == F.lit(day)).select("user_id").distinct().select(
+        "user_id", F.array(F.lit(day)).alias("_today")
     )
     m = cumulative.cumulate_step(prev.select("user_id", "dates_active"), cur, ["user_id"], "dates_active", "_today")
     return m.select("user_id", "dates_active", F.lit(day).alias("date"))
@@ -185,12 +189,12 @@ def users_active_last_7_days(
 
 def users_cumulated_backfill(spark: SparkSession, source_dir: str, through: dt.date = MONTH_END) -> DataFrame:
     """Every users_cumulated row from each user's first active day through ``through``."""
-    return datelist_snapshots(active_pairs(read_raw(spark, source_dir, "web_events")), through)
+    return datelist_snapshots(counted(read_raw(spark, source_dir, "web_events")), through)
 
 
 def users_cumulated_step(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2023, 1, 2)) -> DataFrame:
     """Advance users_cumulated from the day before ``day`` to ``day``."""
-    pairs = active_pairs(read_raw(spark, source_dir, "web_events"))
+    pairs = counted(read_raw(spark, source_dir, "web_events"))
     before = day - dt.timedelta(days=1)
     prev = datelist_snapshots(pairs, before, since=before)
     return datelist_step(prev, pairs, day)

@@ -102,7 +102,7 @@ def actors_step(prev: DataFrame, facts: DataFrame, year: int) -> DataFrame:
     cur = (
         facts.where(F.col("year") == year)
         .groupBy(KEY)
-        .agg(F.array_sort(F.collect_list(F.struct("year", "filmid", "film", "votes", "rating", "actor"))).alias("_y"))
+        .agg(F.array_sort(F.collect_set(F.struct("year", "filmid", "film", "votes", "rating", "actor"))).alias("_y"))
         .select(
             KEY,
             cumulative.project_items(F.col("_y"), FILM_FIELDS).alias("_items"),
@@ -137,9 +137,15 @@ def actors_scd_advance(version: DataFrame, snapshot: DataFrame, prev_year: int,
 
 # ---------------------------------------------------------------- queries
 
+def film_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ``actor_films`` rows (repeats included) keyed by ``actor_id``, for jobs that collapse
+    repeats in their collected sets."""
+    return read_raw(spark, source_dir, "actor_films").withColumnRenamed("actorid", KEY)
+
+
 def actors_cumulative_backfill(spark: SparkSession, source_dir: str, through: int = LAST_YEAR) -> DataFrame:
     """Every actors snapshot from each actor's first film year through ``through``."""
-    return actors_snapshots(film_facts(spark, source_dir), through)
+    return actors_snapshots(film_rows(spark, source_dir), through)
 
 
 def actors_cumulative_step(spark: SparkSession, source_dir: str, year: int = 2000) -> DataFrame:
@@ -161,13 +167,13 @@ def actors_quality_class(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def actors_films_unnest(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """The ``year`` snapshot flattened to one row per actor and film."""
-    snap = actors_snapshots(film_facts(spark, source_dir), year, since=year)
+    snap = actors_snapshots(film_rows(spark, source_dir), year, since=year)
     return cumulative.unnest_history(snap, [KEY, "actor_name"], "films")
 
 
 def actors_snapshot_at_year(spark: SparkSession, source_dir: str, year: int = 2010) -> DataFrame:
     """State of every actor already seen, as of ``year``."""
-    snap = actors_snapshots(film_facts(spark, source_dir), year, since=year)
+    snap = actors_snapshots(film_rows(spark, source_dir), year, since=year)
     return snap.select(
         KEY, "actor_name", "quality_class", "is_active",
         F.size("films").cast("int").alias("n_films"),
@@ -197,7 +203,7 @@ def actors_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2020)
 
 def actors_scd_incremental(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Version ``year`` of the actor history from version ``year - 1`` and the new snapshot."""
-    facts = film_facts(spark, source_dir)
+    facts = film_rows(spark, source_dir)
     collected = collect_actors(facts, year)
     version = actors_scd_version(snapshots_from_collected(collected, year - 1), year - 1)
     snapshot = snapshots_from_collected(collected, year, since=year)

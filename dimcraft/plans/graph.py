@@ -87,11 +87,20 @@ def all_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- edges
 
 def first_per_player_game(details: DataFrame) -> DataFrame:
-    return dedup_first(details, ["player_id", "game_id"], ["src_order"])
+    """First delivered row per player and game, hash-partitioned by game.
+
+    Partitioning by the game alone satisfies the dedup's (player, game) grouping and
+    also the pair self-join on the game, so the detail rows are shuffled once for
+    both; the plays_in edges reuse the same exchange.
+    """
+    return dedup_first(details.repartition("game_id"), ["player_id", "game_id"], ["src_order"])
 
 
 def plays_in_edges_from(details: DataFrame) -> DataFrame:
-    d = first_per_player_game(details)
+    return plays_in_edges_of(first_per_player_game(details))
+
+
+def plays_in_edges_of(d: DataFrame) -> DataFrame:
     return graph.edges(
         d, F.col("player_id"), "player", F.col("game_id"), "game", "plays_in",
         json_object(start_position=F.col("start_position"), pts=F.col("pts"), team_id=F.col("team_id"),
@@ -100,7 +109,11 @@ def plays_in_edges_from(details: DataFrame) -> DataFrame:
 
 
 def pair_edges_from(details: DataFrame) -> DataFrame:
-    d = first_per_player_game(details).select("game_id", "player_id", "player_name", "team_abbreviation", "pts")
+    return pair_edges_of(first_per_player_game(details))
+
+
+def pair_edges_of(first_rows: DataFrame) -> DataFrame:
+    d = first_rows.select("game_id", "player_id", "player_name", "team_abbreviation", "pts")
     pairs = graph.pair_rows(d, "game_id", "player_id", "player_name", ["team_abbreviation", "pts"])
     etype = F.when(F.col("a_team_abbreviation") == F.col("b_team_abbreviation"), F.lit("shares_team")).otherwise(
         F.lit("plays_against")
@@ -117,8 +130,8 @@ def pair_edges_from(details: DataFrame) -> DataFrame:
 
 
 def all_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    details = read_raw(spark, source_dir, "game_details")
-    return plays_in_edges_from(details).unionByName(pair_edges_from(details))
+    first_rows = first_per_player_game(read_raw(spark, source_dir, "game_details"))
+    return plays_in_edges_of(first_rows).unionByName(pair_edges_of(first_rows))
 
 
 # ---------------------------------------------------------------- queries

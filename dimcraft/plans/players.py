@@ -67,7 +67,10 @@ def season_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def collect_players(facts: DataFrame, through: int) -> DataFrame:
-    """One row per player with the sorted history of all seasons up to ``through``."""
+    """One row per player with the sorted history of all seasons up to ``through``.
+
+    ``facts`` may hold exact repeated rows; they collapse in the collected set.
+    """
     return cumulative.collect_history(
         facts.where(F.col("season") <= through), [KEY], "season", [*STATS[1:], *ATTRS]
     )
@@ -133,9 +136,14 @@ def players_scd_advance(version: DataFrame, snapshot: DataFrame, prev_season: in
 
 # ---------------------------------------------------------------- queries
 
+def season_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ``player_seasons`` rows (repeats included) for jobs that collapse repeats themselves."""
+    return read_raw(spark, source_dir, "player_seasons")
+
+
 def players_cumulative_backfill(spark: SparkSession, source_dir: str, through: int = LAST_SEASON) -> DataFrame:
     """Every players snapshot from each player's first season through ``through``."""
-    return players_snapshots(season_facts(spark, source_dir), through)
+    return players_snapshots(season_rows(spark, source_dir), through)
 
 
 def players_cumulative_step(spark: SparkSession, source_dir: str, season: int = 2010) -> DataFrame:
@@ -162,14 +170,13 @@ def players_activity_recency(spark: SparkSession, source_dir: str, through: int
 
 def players_history_unnest(spark: SparkSession, source_dir: str, season: int = LAST_SEASON) -> DataFrame:
     """The ``season`` snapshot flattened back to one row per player and season of history."""
-    facts = season_facts(spark, source_dir)
-    snap = players_snapshots(facts, season, since=season)
+    snap = players_snapshots(season_rows(spark, source_dir), season, since=season)
     return cumulative.unnest_history(snap, [KEY], "seasons_stats")
 
 
 def players_snapshot_at_season(spark: SparkSession, source_dir: str, season: int = 2015) -> DataFrame:
     """State of every player already seen, as of ``season``."""
-    snap = players_snapshots(season_facts(spark, source_dir), season, since=season)
+    snap = players_snapshots(season_rows(spark, source_dir), season, since=season)
     return snapshot_summary(snap)
 
 
@@ -185,13 +192,13 @@ def snapshot_summary(snap: DataFrame) -> DataFrame:
 
 def players_improvement_report(spark: SparkSession, source_dir: str, season: int = LAST_SEASON) -> DataFrame:
     """Players ranked by last season's points over first season's, as of ``season``."""
-    snap = players_snapshots(season_facts(spark, source_dir), season, since=season)
+    snap = players_snapshots(season_rows(spark, source_dir), season, since=season)
     return cumulative.history_ratio(snap, [KEY], "seasons_stats", "pts", "improvement")
 
 
 def players_career_totals(spark: SparkSession, source_dir: str, season: int = LAST_SEASON) -> DataFrame:
     """Career summary per player from the ``season`` snapshot."""
-    snap = players_snapshots(season_facts(spark, source_dir), season, since=season)
+    snap = players_snapshots(season_rows(spark, source_dir), season, since=season)
     h = F.col("seasons_stats")
     seasons = F.transform(h, lambda x: x["season"])
     scored = F.filter(h, lambda x: x["pts"].isNotNull())
@@ -244,7 +251,7 @@ def players_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2021
 
 
 def _scd_inputs(spark: SparkSession, source_dir: str, prev_season: int, season: int) -> tuple[DataFrame, DataFrame]:
-    facts = season_facts(spark, source_dir)
+    facts = season_rows(spark, source_dir)
     collected = collect_players(facts, season)
     version = players_scd_version(snapshots_from_collected(collected, prev_season), prev_season)
     snapshot = snapshots_from_collected(collected, season, since=season)
