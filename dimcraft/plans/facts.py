@@ -331,11 +331,11 @@ def merge_fact_batch(spark: SparkSession, path: str, batch: DataFrame, games: Da
     """
     table = fact_table(path)
     table.create(spark)
-    new = table.conform(build_fact(batch, games, extra=("game_id", "src_order")))
-    seasons = new.select("dim_season").distinct()
-    existing = table.read(spark).join(seasons, "dim_season", "left_semi")
+    new = table.conform(build_fact(batch, games, extra=("game_id", "src_order"))).persist()
+    existing = table.read_touched(spark, new)
     merged = dedup_first(existing.unionByName(new), FACT_KEY, ["src_order"]).checkpoint()
     table.write(merged)
+    new.unpersist()
 
 
 def quarantine_game_details(spark: SparkSession, source_dir: str, path: str) -> DataFrame:

@@ -296,19 +296,20 @@ def merge_player_vertices(spark: SparkSession, path: str, new_rows: DataFrame) -
     """
     table = player_vertex_table(path)
     table.create(spark)
-    stored = table.read(spark)
+    keyed = new_rows.withColumn("_id", F.col("player_id").cast("string")).withColumn("bucket", _bucket(F.col("_id")))
+    keyed = keyed.persist()
+    stored = table.read_touched(spark, keyed, "bucket").where(F.col("type") == "player")
     marks = stored.select(F.col("identifier").alias("_id"), "src_order_through")
-    fresh = new_rows.withColumn("_id", F.col("player_id").cast("string")).join(marks, "_id", "left").where(
+    fresh = keyed.join(marks, "_id", "left").where(
         F.col("src_order_through").isNull() | (F.col("src_order") > F.col("src_order_through"))
-    ).drop("_id", "src_order_through")
+    ).drop("_id", "bucket", "src_order_through")
     delta = player_aggregates(fresh).select(
         F.col("player_id").cast("string").alias("identifier"),
         F.col("player_name").alias("n_name"), F.col("number_of_games").alias("n_games"),
         F.col("total_points").alias("n_pts"), F.col("teams").alias("n_teams"),
         F.col("src_order_through").alias("n_mark"),
     ).withColumn("bucket", _bucket(F.col("identifier")))
-    buckets = delta.select("bucket").distinct()
-    old = stored.join(buckets, "bucket", "left_semi").select(
+    old = stored.select(
         "identifier", "bucket", F.from_json("properties", PLAYER_PROPS).alias("p"),
         F.col("src_order_through").alias("o_mark"),
     )
@@ -331,6 +332,7 @@ def merge_player_vertices(spark: SparkSession, path: str, new_rows: DataFrame) -
         F.lit("player").alias("type"), "bucket",
     ).checkpoint()
     table.write(out)
+    keyed.unpersist()
 
 
 def graph_player_vertices_merge(spark: SparkSession, source_dir: str, split: int | None = None) -> DataFrame:

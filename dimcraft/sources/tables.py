@@ -62,6 +62,8 @@ class PartitionedTable:
     partition_by: list[str]
     schema: T.StructType | None = None
     sort_within: list[str] = field(default_factory=list)
+    cluster_by: list[str] = field(default_factory=list)
+    files_per_partition: int | None = None
 
     def conform(self, df: DataFrame) -> DataFrame:
         """Select the declared columns by name and cast to the declared types."""
@@ -78,11 +80,24 @@ class PartitionedTable:
         empty = spark.createDataFrame([], self.schema)
         empty.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
 
+    def layout(self, df: DataFrame) -> DataFrame:
+        """Arrange rows for writing.
+
+        By default each task sorts its rows by the partition columns, so it keeps one
+        open file at a time. With ``files_per_partition`` (and ``cluster_by`` keys) rows
+        are first shuffled by (partition columns, hash of the keys modulo that number),
+        which bounds every partition to that many files of similar size instead of one
+        file per writing task.
+        """
+        if self.files_per_partition:
+            spread = F.pmod(F.xxhash64(*[F.col(c) for c in (self.cluster_by or df.columns)]),
+                            F.lit(self.files_per_partition))
+            df = df.repartition(*[F.col(c) for c in self.partition_by], spread)
+        return df.sortWithinPartitions(*self.partition_by, *self.sort_within)
+
     def write(self, df: DataFrame) -> None:
         """Replace the partitions present in ``df``; keep all others."""
-        out = self.conform(df)
-        if self.sort_within:
-            out = out.sortWithinPartitions(*self.partition_by, *self.sort_within)
+        out = self.layout(self.conform(df))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -92,7 +107,24 @@ class PartitionedTable:
 
     def append(self, df: DataFrame) -> None:
         """Append rows (new files) without touching existing ones."""
-        self.conform(df).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        self.layout(self.conform(df)).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+
+    def read_touched(
+        self, spark: SparkSession, touched: DataFrame, column: str | None = None, max_values: int = 10000
+    ) -> DataFrame:
+        """Rows of the partitions whose ``column`` value (default: the first partition
+        column) occurs in ``touched``.
+
+        The distinct values (a batch touches few periods or buckets) are fetched and
+        applied as a literal filter, so the scan lists and reads only those
+        partitions. Past ``max_values`` values a semi-join is used instead.
+        """
+        col = column or self.partition_by[0]
+        values = [r[0] for r in touched.select(col).distinct().limit(max_values + 1).collect()]
+        table = self.read(spark)
+        if len(values) > max_values:
+            return table.join(touched.select(col).distinct(), col, "left_semi")
+        return table.where(F.col(col).isin(values)) if values else table.where(F.lit(False))
 
     def exists(self, spark: SparkSession) -> bool:
         try:

@@ -112,3 +112,11 @@ def test_connected_components_follow_chains(spark):
     links = spark.createDataFrame([(5, 4), (3, 4), (2, 3), (8, 7)], "src long, dst long")
     got = {r.node: r.component for r in graph.connected_components(nodes, links).collect()}
     assert got == {1: 1, 2: 2, 3: 2, 4: 2, 5: 2, 6: 6, 7: 7, 8: 7}
+
+
+def test_scale_settings_bound_partition_size():
+    from dimcraft.settings import MB, scale_settings
+
+    s = scale_settings(30 * (1 << 40))
+    assert int(s["spark.sql.shuffle.partitions"]) * 256 * MB >= 30 * (1 << 40)
+    assert scale_settings(1)["spark.sql.shuffle.partitions"] == "200"
