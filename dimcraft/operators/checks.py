@@ -29,6 +29,24 @@ def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return df.where(~bad), df.where(bad)
 
 
+def ingest_with_quarantine(
+    df: DataFrame, keys: Sequence[str], path: str, quarantine_path: str, partition_by: str
+) -> None:
+    """Write the distinct rows with a full key to ``path`` (partitioned by ``partition_by``,
+    replacing only the partitions written) and the rows with a NULL key part, as delivered,
+    to ``quarantine_path``."""
+    good, bad = split_null_keys(df, keys)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    (
+        good.dropDuplicates()
+        .sortWithinPartitions(partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
+
+
 def key_violations(df: DataFrame, keys: Sequence[str], rename: dict[str, str] | None = None) -> DataFrame:
     """Key values that occur in more than one row or have a NULL part.
 

@@ -196,6 +196,17 @@ def actor_films_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_rows(good)
 
 
+def ingest_actor_films(spark: SparkSession, source_dir: str, path: str, quarantine_path: str) -> None:
+    """Typed ingest of ``actor_films``: keyed distinct rows by year, NULL-key rows quarantined."""
+    raw = read_raw(spark, source_dir, "actor_films")
+    checks.ingest_with_quarantine(raw, ["actorid", "filmid", "year"], path, quarantine_path, "year")
+
+
+def actors_at(spark: SparkSession, actors_path: str, year: int) -> DataFrame:
+    """Every actor's stored snapshot as of ``year`` (reads only that year's partition)."""
+    return cumulative.snapshot_at(actors_table(actors_path).read(spark), PERIOD, year)
+
+
 def actors_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2020) -> DataFrame:
     """The actor history version as of ``as_of``."""
     return actors_scd_version(actors_cumulative_backfill(spark, source_dir, as_of), as_of)

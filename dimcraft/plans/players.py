@@ -228,6 +228,17 @@ def player_seasons_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_rows(good)
 
 
+def ingest_player_seasons(spark: SparkSession, source_dir: str, path: str, quarantine_path: str) -> None:
+    """Typed ingest of ``player_seasons``: keyed distinct rows by season, NULL-key rows quarantined."""
+    raw = read_raw(spark, source_dir, "player_seasons")
+    checks.ingest_with_quarantine(raw, [KEY, "season"], path, quarantine_path, "season")
+
+
+def players_at(spark: SparkSession, players_path: str, season: int) -> DataFrame:
+    """Every player's stored snapshot as of ``season`` (reads only that season's partition)."""
+    return cumulative.snapshot_at(players_table(players_path).read(spark), PERIOD, season)
+
+
 def players_scd_change_flags(spark: SparkSession, source_dir: str, through: int = 2021) -> DataFrame:
     """Per player snapshot up to ``through``: previous tracked values and the change flag."""
     snaps = players_cumulative_backfill(spark, source_dir, through)

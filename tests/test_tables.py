@@ -144,3 +144,28 @@ def test_partitioned_table_round_trip_with_empty_seed(spark, scratch):
     assert t.partition_values(spark) == []
     t.create(spark)
     assert t.read(spark).count() == 0
+
+
+def test_ingest_writes_keyed_rows_and_quarantines_the_rest(spark, odd_dir, scratch):
+    players.ingest_player_seasons(spark, odd_dir, f"{scratch}/ps", f"{scratch}/ps_q")
+    stored = spark.read.parquet(f"{scratch}/ps")
+    same_rows(stored.select(*players.player_seasons_ingest(spark, odd_dir).columns),
+              players.player_seasons_ingest(spark, odd_dir))
+    raw = read_raw(spark, odd_dir, "actor_films")
+    actors.ingest_actor_films(spark, odd_dir, f"{scratch}/af", f"{scratch}/af_q")
+    stored = spark.read.parquet(f"{scratch}/af")
+    same_rows(stored.select(*raw.columns), actors.actor_films_ingest(spark, odd_dir))
+    n_null = raw.where("actorid IS NULL OR filmid IS NULL OR year IS NULL").count()
+    assert spark.read.parquet(f"{scratch}/af_q").count() == n_null
+
+
+def test_stored_snapshot_lookup_reads_one_partition(spark, odd_dir, scratch):
+    path = f"{scratch}/players"
+    players.build_players_table(spark, odd_dir, path, through=2016)
+    at = players.players_at(spark, path, 2015)
+    assert "PartitionFilters: [isnotnull(current_season" in at._jdf.queryExecution().executedPlan().toString()
+    same_rows(players.snapshot_summary(at), players.players_snapshot_at_season(spark, odd_dir))
+    apath = f"{scratch}/actors"
+    actors.build_actors_table(spark, odd_dir, apath, through=2010)
+    a = actors.actors_at(spark, apath, 2010)
+    assert a.count() == actors.actors_snapshot_at_year(spark, odd_dir).count()
