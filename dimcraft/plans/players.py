@@ -248,6 +248,22 @@ def players_scd_change_flags(spark: SparkSession, source_dir: str, through: int
     )
 
 
+def players_tier_transitions(spark: SparkSession, source_dir: str, through: int = LAST_SEASON) -> DataFrame:
+    """Per season, how many players moved from each scoring class to each class since the
+    previous season (staying counts as a move to the same class). A player's first
+    season has no previous class and is not a transition; inactive seasons keep the
+    class carried in the snapshot.
+    """
+    snaps = players_cumulative_backfill(spark, source_dir, through)
+    flagged = scd.change_flags(snaps, [KEY], PERIOD, ["scoring_class"])
+    return (
+        flagged.where(F.col("previous_scoring_class").isNotNull())
+        .groupBy(F.col(PERIOD).alias("season"), F.col("previous_scoring_class").alias("from_class"),
+                 F.col("scoring_class").alias("to_class"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_players"))
+    )
+
+
 def players_scd_streak_ids(spark: SparkSession, source_dir: str, through: int = 2021) -> DataFrame:
     """Run number of unchanged tier and activity per player snapshot up to ``through``."""
     snaps = players_cumulative_backfill(spark, source_dir, through)

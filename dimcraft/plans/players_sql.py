@@ -200,3 +200,15 @@ WITH {_state_ctes(2022)}
 SELECT 'players' AS table_name, 'scoring_class' AS column_name, scoring_class AS value, count(*) AS n_rows
 FROM snaps WHERE scoring_class NOT IN ('star', 'good', 'average', 'bad') GROUP BY scoring_class
 """
+
+PLAYER_TIER_TRANSITIONS = f"""
+WITH {_state_ctes(2022)},
+moves AS (
+  SELECT current_season AS season,
+         lag(scoring_class) OVER (PARTITION BY player_name ORDER BY current_season) AS from_class,
+         scoring_class AS to_class
+  FROM snaps
+)
+SELECT season, from_class, to_class, count(*) AS n_players FROM moves WHERE from_class IS NOT NULL
+GROUP BY season, from_class, to_class
+"""

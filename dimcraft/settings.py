@@ -53,3 +53,13 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
     """Set the given runtime SQL settings on the session."""
     for key, value in settings.items():
         spark.conf.set(key, value)
+
+
+def stream_settings() -> dict[str, str]:
+    """Settings for the streaming jobs: per-key state (the date-list job's day sets) kept in
+    RocksDB on executor disk and checkpointed incrementally, instead of on the JVM heap."""
+    return {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
