@@ -12,7 +12,7 @@ absence flags parsed from the comment and decimal minutes. It is partitioned by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,7 +79,7 @@ def fact_rows(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ())
     return build_fact(read_raw(spark, source_dir, "game_details"), read_raw(spark, source_dir, "games"), extra)
 
 
-def played(df: DataFrame) -> F.Column:
+def played() -> F.Column:
     """All three absence flags false."""
     return ~(F.col("dim_did_not_play") | F.col("dim_did_not_dress") | F.col("dim_not_with_team"))
 
@@ -222,7 +222,7 @@ def player_season_box_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     f = fact_rows(spark, source_dir)
     return f.groupBy("dim_season", "dim_player_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_games"),
-        F.count(F.when(played(f), F.lit(1))).cast("bigint").alias("games_played"),
+        F.count(F.when(played(), F.lit(1))).cast("bigint").alias("games_played"),
         F.coalesce(F.sum("m_pts"), F.lit(0)).cast("bigint").alias("total_pts"),
         F.coalesce(F.sum(F.col("m_minutes").cast("double")), F.lit(0.0)).alias("total_minutes"),
         F.count(F.when(F.col("dim_playing_at_home"), F.lit(1))).cast("bigint").alias("home_games"),
@@ -238,7 +238,7 @@ def player_absence_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.when(F.col("dim_did_not_play"), 1)).cast("bigint").alias("did_not_play"),
         F.count(F.when(F.col("dim_did_not_dress"), 1)).cast("bigint").alias("did_not_dress"),
         F.count(F.when(F.col("dim_not_with_team"), 1)).cast("bigint").alias("not_with_team"),
-        F.count(F.when(~played(f), 1)).cast("bigint").alias("absent_rows"),
+        F.count(F.when(~played(), 1)).cast("bigint").alias("absent_rows"),
     )
     return g.withColumn("absent_pct", F.col("absent_rows").cast("double") / F.col("num_games").cast("double"))
 
@@ -264,7 +264,7 @@ def player_seasons_box_reconcile(spark: SparkSession, source_dir: str) -> DataFr
     """
     ps = distinct_rows(read_raw(spark, source_dir, "player_seasons")).select("player_name", "season", "gp")
     f = fact_rows(spark, source_dir)
-    box = f.where(played(f)).groupBy(
+    box = f.where(played()).groupBy(
         F.col("dim_player_name").alias("player_name"), F.col("dim_season").alias("season")
     ).agg(F.count(F.lit(1)).cast("bigint").alias("box_games"))
     j = ps.join(box, ["player_name", "season"], "left")
@@ -275,8 +275,6 @@ def player_seasons_box_reconcile(spark: SparkSession, source_dir: str) -> DataFr
 
 def teams_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The team dimension: each team's first version, with how many source rows it has."""
-    from pyspark.sql import Window
-
     t = read_raw(spark, source_dir, "teams")
     w = Window.partitionBy("team_id")
     ranked = t.withColumn("_rn", F.row_number().over(w.orderBy("src_order"))).withColumn(
