@@ -82,7 +82,7 @@ def dangling_edges(v: DataFrame, e: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    nodes: DataFrame, links: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1
+    nodes: DataFrame, links: DataFrame, max_rounds: int | None = None, checkpoint_every: int = 1
 ) -> DataFrame:
     """Smallest member id of each node's connected component (``node``, ``component``).
 
@@ -92,12 +92,16 @@ def connected_components(
     label's label. Rounds are distributed joins and aggregates; labels are
     checkpointed to the shared checkpoint folder each round, so lineage stays short
     and a lost executor never replays earlier rounds. The loop ends when no label
-    changes (checked with one count per round).
+    changes (checked with one count per round); labels only decrease, so it always
+    ends. ``max_rounds`` (none by default) raises instead of returning unconverged labels.
     """
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(max_rounds):
+    i = 0
+    while True:
+        if max_rounds is not None and i >= max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         from_nbrs = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
         )
@@ -111,6 +115,7 @@ def connected_components(
         changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
         done = changed.limit(1).count() == 0
         labels = jumped
+        i += 1
         if done:
             break
     return labels.select("node", F.col("label").alias("component"))
