@@ -76,3 +76,29 @@ def test_snapshot_read_prunes_partitions(spark, odd_dir, scratch):
 def test_scans_read_only_needed_columns(spark, small_dir):
     p = _plan(activity.daily_active_users(spark, small_dir))
     assert "ReadSchema: struct<user_id:bigint,event_time:string>" in p
+
+
+def _static_plan(spark, df) -> str:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return _plan(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_headline_jobs_shuffle_as_designed(spark, small_dir):
+    def exchanges(df):
+        p = _static_plan(spark, df)
+        reused = p.count("ReusedExchange")
+        return p.count("Exchange hashpartitioning") - reused, reused
+
+    # One collect per entity; the increment reuses it for both inputs of its join.
+    assert exchanges(players.players_cumulative_backfill(spark, small_dir)) == (1, 0)
+    assert exchanges(players.players_scd_incremental(spark, small_dir))[0] == 1
+    assert exchanges(activity.users_cumulated_backfill(spark, small_dir)) == (1, 0)
+    # Box scores and games each shuffled once by game; the dedup reuses that partitioning.
+    assert exchanges(facts.fct_game_details_load(spark, small_dir)) == (2, 0)
+    # Pair edges: one shuffle by game shared by dedup and self-join, one for the pair aggregate.
+    assert exchanges(graph.graph_pair_edges(spark, small_dir)) == (2, 1)
