@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimcraft.sources.tables import work_dir
+
 VERTEX_COLUMNS = ["identifier", "type", "properties"]
 EDGE_COLUMNS = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type", "properties"]
 EDGE_KEY = EDGE_COLUMNS[:5]
@@ -95,6 +97,7 @@ def connected_components(
     changes (checked with one count per round); labels only decrease, so it always
     ends. ``max_rounds`` (none by default) raises instead of returning unconverged labels.
     """
+    work_dir(nodes.sparkSession)
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()

@@ -21,7 +21,7 @@ from dimcraft.functions.times import parse_event_time
 from dimcraft.operators import cumulative
 from dimcraft.operators.dedup import distinct_rows
 from dimcraft.sources.raw import read_raw
-from dimcraft.sources.tables import PartitionedTable
+from dimcraft.sources.tables import PartitionedTable, work_dir
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -234,6 +234,7 @@ def build_users_cumulated(
         start += dt.timedelta(days=1)
     if start > through:
         return []
+    work_dir(spark)
     pairs = pairs.checkpoint()
     written, a = [], start
     while a <= through:

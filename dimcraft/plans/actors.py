@@ -23,7 +23,7 @@ from dimcraft.functions.bands import quality_class
 from dimcraft.operators import checks, cumulative, scd
 from dimcraft.operators.dedup import distinct_rows
 from dimcraft.sources.raw import read_raw
-from dimcraft.sources.tables import PartitionedTable
+from dimcraft.sources.tables import PartitionedTable, work_dir
 
 KEY = "actor_id"
 PERIOD = "current_year"
@@ -251,6 +251,7 @@ def build_actors_table(
         start += 1
     if start > through:
         return []
+    work_dir(spark)
     collected = collect_actors(facts, through).checkpoint()
     written, a = [], start
     while a <= through:

@@ -21,7 +21,7 @@ from dimcraft.functions.markers import ABSENCE_MARKERS, marker_flag
 from dimcraft.operators import checks
 from dimcraft.operators.dedup import dedup_first, distinct_rows
 from dimcraft.sources.raw import read_raw
-from dimcraft.sources.tables import PartitionedTable, new_run_dir
+from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
 
 DETAIL_KEY = ["game_id", "team_id", "player_id"]
 FACT_KEY = ["game_id", "dim_team_id", "dim_player_id"]
@@ -327,6 +327,7 @@ def merge_fact_batch(spark: SparkSession, path: str, batch: DataFrame, games: Da
     read and rewritten; the merged rows are checkpointed first so the rewrite never
     reads the files it replaces.
     """
+    work_dir(spark)
     table = fact_table(path)
     table.create(spark)
     new = table.conform(build_fact(batch, games, extra=("game_id", "src_order"))).persist()

@@ -24,7 +24,7 @@ from dimcraft.functions.json import json_field, json_object
 from dimcraft.operators import checks, graph
 from dimcraft.operators.dedup import dedup_first
 from dimcraft.sources.raw import read_raw
-from dimcraft.sources.tables import PartitionedTable, new_run_dir
+from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
 
 PLAYER_PROPS = T.StructType([
     T.StructField("player_name", T.StringType()), T.StructField("number_of_games", T.LongType()),
@@ -294,6 +294,7 @@ def merge_player_vertices(spark: SparkSession, path: str, new_rows: DataFrame) -
     rows at or below it, so rerunning a batch changes nothing. Only the hash buckets
     that hold changed vertices are rewritten; other vertices stay in place.
     """
+    work_dir(spark)
     table = player_vertex_table(path)
     table.create(spark)
     keyed = new_rows.withColumn("_id", F.col("player_id").cast("string")).withColumn("bucket", _bucket(F.col("_id")))

@@ -25,7 +25,7 @@ from dimcraft.functions.bands import SCORING_LABELS, scoring_class
 from dimcraft.operators import checks, cumulative, scd
 from dimcraft.operators.dedup import distinct_rows
 from dimcraft.sources.raw import read_raw
-from dimcraft.sources.tables import PartitionedTable, new_run_dir
+from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
 
 KEY = "player_name"
 PERIOD = "current_season"
@@ -377,6 +377,7 @@ def build_players_table(
         start += 1
     if start > through:
         return []
+    work_dir(spark)
     collected = collect_players(facts, through).checkpoint()
     written = []
     a = start

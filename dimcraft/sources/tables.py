@@ -35,6 +35,8 @@ def work_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if d:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(d)
         return d.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):

@@ -120,3 +120,11 @@ def test_scale_settings_bound_partition_size():
     s = scale_settings(30 * (1 << 40))
     assert int(s["spark.sql.shuffle.partitions"]) * 256 * MB >= 30 * (1 << 40)
     assert scale_settings(1)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_command_line_runs_a_job_and_writes(spark, small_dir, scratch):
+    from dimcraft.__main__ import main
+
+    main(["facts.team_season_records", small_dir, "--out", f"{scratch}/records", "--partition-by", "season"])
+    assert spark.read.parquet(f"{scratch}/records").count() > 0
+    main(["players.players_improvement_report", small_dir, "--show", "2"])
