@@ -299,8 +299,13 @@ FACT_STORE_SCHEMA = T.StructType(
 
 
 def fact_table(path: str) -> PartitionedTable:
-    """The stored fact table; it keeps ``game_id`` and ``src_order`` so later batches can merge."""
-    return PartitionedTable(path, ["dim_season"], FACT_STORE_SCHEMA)
+    """The stored fact table, partitioned by season and, within it, by game date.
+
+    It keeps ``game_id`` and ``src_order`` so later batches can merge. A key's game
+    date never changes and deliveries arrive roughly in game order, so a batch
+    touches few date partitions and a merge rewrites only those.
+    """
+    return PartitionedTable(path, ["dim_season", "game_date"], FACT_STORE_SCHEMA)
 
 
 def load_fact_table(spark: SparkSession, details: DataFrame, games: DataFrame, path: str,
@@ -323,15 +328,15 @@ def merge_fact_batch(spark: SparkSession, path: str, batch: DataFrame, games: Da
 
     Per (game, team, player) the fact from the smallest ``src_order`` wins over both
     the table and the batch, so restatements never replace the first delivery and
-    rerunning the same batch changes nothing. Only the seasons the batch touches are
-    read and rewritten; the merged rows are checkpointed first so the rewrite never
-    reads the files it replaces.
+    rerunning the same batch changes nothing. Only the game dates the batch touches
+    are read and rewritten; the merged rows are checkpointed first so the rewrite
+    never reads the files it replaces.
     """
     work_dir(spark)
     table = fact_table(path)
     table.create(spark)
     new = table.conform(build_fact(batch, games, extra=("game_id", "src_order"))).persist()
-    existing = table.read_touched(spark, new)
+    existing = table.read_touched(spark, new, "game_date")
     merged = dedup_first(existing.unionByName(new), FACT_KEY, ["src_order"]).checkpoint()
     table.write(merged)
     new.unpersist()
