@@ -64,8 +64,7 @@ class PartitionedTable:
     partition_by: list[str]
     schema: T.StructType | None = None
     sort_within: list[str] = field(default_factory=list)
-    cluster_by: list[str] = field(default_factory=list)
-    files_per_partition: int | None = None
+    rebalance: bool = True
 
     def conform(self, df: DataFrame) -> DataFrame:
         """Select the declared columns by name and cast to the declared types."""
@@ -85,16 +84,14 @@ class PartitionedTable:
     def layout(self, df: DataFrame) -> DataFrame:
         """Arrange rows for writing.
 
-        By default each task sorts its rows by the partition columns, so it keeps one
-        open file at a time. With ``files_per_partition`` (and ``cluster_by`` keys) rows
-        are first shuffled by (partition columns, hash of the keys modulo that number),
-        which bounds every partition to that many files of similar size instead of one
-        file per writing task.
+        With ``rebalance`` (the default) rows are shuffled by the partition columns
+        under Spark's ``REBALANCE`` hint: adaptive execution splits large partitions
+        and merges small ones to the advisory size, so each table partition gets a
+        few files of even size rather than one small file per writing task. Each task
+        then sorts by the partition columns and keeps one open file at a time.
         """
-        if self.files_per_partition:
-            spread = F.pmod(F.xxhash64(*[F.col(c) for c in (self.cluster_by or df.columns)]),
-                            F.lit(self.files_per_partition))
-            df = df.repartition(*[F.col(c) for c in self.partition_by], spread)
+        if self.rebalance:
+            df = df.hint("rebalance", *self.partition_by)
         return df.sortWithinPartitions(*self.partition_by, *self.sort_within)
 
     def write(self, df: DataFrame) -> None:
