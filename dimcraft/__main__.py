@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
         apply_settings(spark, scale_settings(args.shuffle_bytes))
     df = resolve(args.job)(spark, args.source_dir)
     if args.out:
+        if args.partition_by:
+            df = df.hint("rebalance", *args.partition_by).sortWithinPartitions(*args.partition_by)
         writer = df.write.mode("overwrite")
         if args.partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*args.partition_by)

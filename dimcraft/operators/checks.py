@@ -39,6 +39,7 @@ def ingest_with_quarantine(
     bad.write.mode("overwrite").parquet(quarantine_path)
     (
         good.dropDuplicates()
+        .hint("rebalance", partition_by)
         .sortWithinPartitions(partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -211,7 +211,7 @@ def ingest_web_events(spark: SparkSession, source_dir: str, path: str, quarantin
     e = with_event_ts(read_raw(spark, source_dir, "web_events"))
     e.where(F.col("event_ts").isNull()).drop("event_ts").write.mode("overwrite").parquet(quarantine_path)
     valid = distinct_rows(e.where(F.col("event_ts").isNotNull())).withColumn("day", F.col("event_ts").cast("date"))
-    valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    PartitionedTable(path, ["day"]).write(valid)
 
 
 def build_users_cumulated(

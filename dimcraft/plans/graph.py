@@ -254,13 +254,15 @@ def write_teammate_components(spark: SparkSession, source_dir: str, path: str) -
 def write_vertices(v: DataFrame, path: str) -> None:
     """Check that (identifier, type) is unique, then replace the vertices table (partitioned by type)."""
     checks.assert_unique(v, ["identifier", "type"], "vertices")
-    v.select(*graph.VERTEX_COLUMNS).write.mode("overwrite").partitionBy("type").parquet(path)
+    v = v.select(*graph.VERTEX_COLUMNS).hint("rebalance", "type").sortWithinPartitions("type")
+    v.write.mode("overwrite").partitionBy("type").parquet(path)
 
 
 def write_edges(e: DataFrame, path: str) -> None:
     """Check that the edge key is unique, then replace the edges table (partitioned by edge_type)."""
     checks.assert_unique(e, graph.EDGE_KEY, "edges")
-    e.select(*graph.EDGE_COLUMNS).write.mode("overwrite").partitionBy("edge_type").parquet(path)
+    e = e.select(*graph.EDGE_COLUMNS).hint("rebalance", "edge_type").sortWithinPartitions("edge_type")
+    e.write.mode("overwrite").partitionBy("edge_type").parquet(path)
 
 
 def player_vertex_table(path: str) -> PartitionedTable:

@@ -169,3 +169,13 @@ def test_stored_snapshot_lookup_reads_one_partition(spark, odd_dir, scratch):
     actors.build_actors_table(spark, odd_dir, apath, through=2010)
     a = actors.actors_at(spark, apath, 2010)
     assert a.count() == actors.actors_snapshot_at_year(spark, odd_dir).count()
+
+
+def test_web_event_ingest_writes_valid_rows_by_day(spark, odd_dir, scratch):
+    activity.ingest_web_events(spark, odd_dir, f"{scratch}/events", f"{scratch}/bad")
+    stored = spark.read.parquet(f"{scratch}/events")
+    same_rows(stored.drop("day"), activity.web_events_parse_quarantine(spark, odd_dir))
+    assert stored.where("day <> CAST(event_ts AS DATE)").count() == 0
+    bad = spark.read.parquet(f"{scratch}/bad")
+    assert bad.count() == activity.read_raw(spark, odd_dir, "web_events").count() - activity.with_event_ts(
+        activity.read_raw(spark, odd_dir, "web_events")).where("event_ts IS NOT NULL").count()
