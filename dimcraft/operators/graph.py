@@ -93,14 +93,20 @@ def connected_components(
     node takes the smallest label among itself and its neighbours, then jumps to its
     label's label. Rounds are distributed joins and aggregates; labels are
     checkpointed to the shared checkpoint folder each round, so lineage stays short
-    and a lost executor never replays earlier rounds. The loop ends when no label
-    changes (checked with one count per round); labels only decrease, so it always
-    ends. ``max_rounds`` (none by default) raises instead of returning unconverged labels.
+    and a lost executor never replays earlier rounds. Labels only decrease, so the
+    sum of all labels falls in every round that changes one; the loop ends when the
+    sum (an exact decimal, one small aggregate over the checkpoint) stays the same.
+    ``max_rounds`` (none by default) raises instead of returning unconverged labels.
     """
     work_dir(nodes.sparkSession)
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+
+    def total(df: DataFrame):
+        return df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+    before = total(labels)
     i = 0
     while True:
         if max_rounds is not None and i >= max_rounds:
@@ -115,10 +121,10 @@ def connected_components(
         )
         if (i + 1) % checkpoint_every == 0:
             jumped = jumped.checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        done = changed.limit(1).count() == 0
+        after = total(jumped)
         labels = jumped
         i += 1
-        if done:
+        if after == before:
             break
+        before = after
     return labels.select("node", F.col("label").alias("component"))

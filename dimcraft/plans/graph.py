@@ -231,10 +231,13 @@ def graph_player_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
 def graph_teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected components of the teammate network, labelled by their smallest player id."""
     details = read_raw(spark, source_dir, "game_details")
-    nodes = player_vertices_from(details).select(F.col("identifier").cast("bigint").alias("node"))
-    links = pair_edges_from(details).where(F.col("edge_type") == "shares_team").select(
-        F.col("subject_identifier").cast("bigint").alias("src"),
-        F.col("object_identifier").cast("bigint").alias("dst"),
+    nodes = details.select(F.col("player_id").cast("bigint").alias("node"))
+    # A shares_team edge exists exactly when some game pairs the two players on the same
+    # team, so the links come from the pair rows without building edge properties.
+    d = first_per_player_game(details).select("game_id", "player_id", "player_name", "team_abbreviation")
+    pairs = graph.pair_rows(d, "game_id", "player_id", "player_name", ["team_abbreviation"])
+    links = pairs.where(F.col("a_team_abbreviation") == F.col("b_team_abbreviation")).select(
+        F.col("a_player_id").cast("bigint").alias("src"), F.col("b_player_id").cast("bigint").alias("dst")
     )
     comp = graph.connected_components(nodes, links)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
