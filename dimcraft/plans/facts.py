@@ -123,30 +123,37 @@ def game_details_position_domain_check(spark: SparkSession, source_dir: str) ->
 
 
 def game_details_validate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per data rule, the number of raw ``game_details`` rows that break it."""
+    """Per data rule, the number of raw ``game_details`` rows that break it.
+
+    One pipeline over one scan: identical rows are counted together (combined
+    map-side), joined to the known games, then reduced per (game, team, player) -
+    which needs no new shuffle, since the join already partitions by game - and
+    finally summed. Every rule is evaluated on distinct rows weighted by their count.
+    """
     gd = read_raw(spark, source_dir, "game_details")
+    per_row = gd.groupBy(*gd.columns).agg(F.count(F.lit(1)).alias("_n"))
     game_ids = unique_games(read_raw(spark, source_dir, "games")).select("game_id", F.lit(True).alias("_known"))
-    rows = gd.join(game_ids, "game_id", "left")
+    rows = per_row.join(game_ids, "game_id", "left")
 
     def n(cond: F.Column) -> F.Column:
-        return F.count(F.when(cond, F.lit(1)))
-
-    per_row = rows.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        n(F.col("_known").isNull()).alias("orphan_game"),
-        n(F.col("min").isNotNull() & ~F.col("min").rlike(CLOCK_PATTERN)).alias("bad_minutes"),
-        n(F.col("start_position").isNotNull() & ~F.col("start_position").isin(POSITION_LABELS)).alias("bad_position"),
-        n(F.col("player_name").isNull()).alias("null_player_name"),
-        n(F.coalesce(F.col("comment").contains("DNP"), F.lit(False)) & F.col("pts").isNotNull())
-        .alias("dnp_with_points"),
+        return F.sum(F.when(cond, F.col("_n")).otherwise(0))
+
+    rules = {
+        "orphan_game": F.col("_known").isNull(),
+        "bad_minutes": F.col("min").isNotNull() & ~F.col("min").rlike(CLOCK_PATTERN),
+        "bad_position": F.col("start_position").isNotNull() & ~F.col("start_position").isin(POSITION_LABELS),
+        "null_player_name": F.col("player_name").isNull(),
+        "dnp_with_points": F.coalesce(F.col("comment").contains("DNP"), F.lit(False)) & F.col("pts").isNotNull(),
+    }
+    per_key = rows.groupBy(*DETAIL_KEY).agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+        *[n(cond).alias(rule) for rule, cond in rules.items()],
     )
-    per_key = distinct_rows(gd).groupBy(*DETAIL_KEY).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.sum("_n").alias("_distinct"), n(F.col("_n") > 1).alias("restated_key")
+    totals = per_key.agg(
+        *[F.sum(c).alias(c) for c in ["_rows", "_distinct", *rules]],
+        F.count(F.when(F.col("_distinct") > 1, 1)).alias("restated_key"),
     )
-    a = checks.rule_counts(per_row, ["_rows", "orphan_game", "bad_minutes", "bad_position", "null_player_name",
-                                     "dnp_with_points"])
-    b = checks.rule_counts(per_key, ["_distinct", "restated_key"])
-    return _with_exact_repeat(a.unionByName(b))
+    return _with_exact_repeat(checks.rule_counts(totals, ["_rows", "_distinct", *rules, "restated_key"]))
 
 
 def _with_exact_repeat(u: DataFrame) -> DataFrame:
