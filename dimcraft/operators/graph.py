@@ -42,7 +42,7 @@ def pair_rows(df: DataFrame, group: str, member: str, name: str, fields: Sequenc
     present and different (so namesakes never pair).
 
     An equi-join on the group with a residual filter: every group is shuffled once
-    and joined with itself. The output is one row per pair, which is what the pair
+    (the same exchange feeds both sides) and joined with itself. The output is one row per pair, which is what the pair
     edges aggregate; a very large group is split across tasks by the adaptive
     skew-join handling rather than held by one task.
     """

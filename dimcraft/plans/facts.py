@@ -52,14 +52,14 @@ def unique_games(games: DataFrame) -> DataFrame:
 def build_fact(details: DataFrame, games: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows from raw box scores and games.
 
-    The inner join with games comes first: its shuffle by ``game_id`` already
-    clusters each (game, team, player) group, so the first-delivered dedup that
-    follows runs without a second shuffle of the detail rows. ``extra`` adds source
-    columns such as ``game_id`` and ``src_order`` (needed to merge later batches).
+    The first-delivered dedup comes before the join with games, so repeated
+    deliveries are dropped map-side (a partial ``WindowGroupLimit`` before the
+    shuffle) and a key delivered very many times never reaches one task whole; the
+    join then moves one row per key. ``extra`` adds source columns such as
+    ``game_id`` and ``src_order`` (needed to merge later batches).
     """
     g = unique_games(games).select("game_id", "game_date_est", F.col("season").alias("_season"), "home_team_id")
-    j = details.join(g, "game_id", "inner")
-    d = dedup_first(j, DETAIL_KEY, ["src_order"])
+    d = dedup_first(details, DETAIL_KEY, ["src_order"]).join(g, "game_id", "inner")
     cols = [F.col(c) for c in extra] + [
         F.col("game_date_est").alias("game_date"),
         F.col("_season").alias("dim_season"),

@@ -87,13 +87,13 @@ def all_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- edges
 
 def first_per_player_game(details: DataFrame) -> DataFrame:
-    """First delivered row per player and game, hash-partitioned by game.
+    """First delivered row per player and game.
 
-    Partitioning by the game alone satisfies the dedup's (player, game) grouping and
-    also the pair self-join on the game, so the detail rows are shuffled once for
-    both; the plays_in edges reuse the same exchange.
+    Repeated deliveries are dropped map-side before the shuffle (a partial
+    ``WindowGroupLimit``), so a row delivered very many times never reaches one task
+    whole; the pair self-join then shuffles one row per player and game.
     """
-    return dedup_first(details.repartition("game_id"), ["player_id", "game_id"], ["src_order"])
+    return dedup_first(details, ["player_id", "game_id"], ["src_order"])
 
 
 def plays_in_edges_from(details: DataFrame) -> DataFrame:

@@ -98,7 +98,13 @@ def test_headline_jobs_shuffle_as_designed(spark, small_dir):
     assert exchanges(players.players_cumulative_backfill(spark, small_dir)) == (1, 0)
     assert exchanges(players.players_scd_incremental(spark, small_dir))[0] == 1
     assert exchanges(activity.users_cumulated_backfill(spark, small_dir)) == (1, 0)
-    # Box scores and games each shuffled once by game; the dedup reuses that partitioning.
-    assert exchanges(facts.fct_game_details_load(spark, small_dir)) == (2, 0)
-    # Pair edges: one shuffle by game shared by dedup and self-join, one for the pair aggregate.
-    assert exchanges(graph.graph_pair_edges(spark, small_dir)) == (2, 1)
+    # Box scores: dedup (copies dropped map-side first), then the join with games by game.
+    assert exchanges(facts.fct_game_details_load(spark, small_dir)) == (3, 0)
+    # Pair edges: dedup, one shuffle by game feeding both sides of the self-join, the pair aggregate.
+    assert exchanges(graph.graph_pair_edges(spark, small_dir)) == (3, 1)
+
+
+def test_repeated_deliveries_are_dropped_before_the_shuffle(spark, small_dir):
+    for df in (facts.fct_game_details_load(spark, small_dir), graph.graph_pair_edges(spark, small_dir),
+               facts.game_details_dedup(spark, small_dir)):
+        assert "WindowGroupLimit" in _static_plan(spark, df) and ", Partial" in _static_plan(spark, df)
