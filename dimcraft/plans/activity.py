@@ -163,24 +163,24 @@ def users_active_last_7_days(
 ) -> DataFrame:
     """Per day of ``[start, end]``: users active that day and within the 7 days ending on it.
 
-    Each (user, day) pair is credited to the 7 windows it falls in; the distinct
-    count per window day runs as two combined aggregations.
+    Each distinct (user, day) pair is credited to the 7 window days it falls in; one
+    aggregate per (window day, user) says whether the user was active on the day
+    itself, and a second, small one counts both per day.
     """
     pairs = active_pairs(read_raw(spark, source_dir, "web_events"))
     credited = pairs.select(
         "user_id", "day",
         F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), 6), F.expr("INTERVAL 1 DAY"))).alias("date"),
     ).where(F.col("date").between(F.lit(start), F.lit(end)))
-    counts = credited.groupBy("date").agg(
-        F.count(F.when(F.col("day") == F.col("date"), 1)).cast("bigint").alias("dau"),
-    )
-    wau = credited.select("date", "user_id").distinct().groupBy("date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("wau")
+    per_user = credited.groupBy("date", "user_id").agg(F.max(F.col("day") == F.col("date")).alias("_today"))
+    counts = per_user.groupBy("date").agg(
+        F.count(F.when(F.col("_today"), 1)).cast("bigint").alias("dau"),
+        F.count(F.lit(1)).cast("bigint").alias("wau"),
     )
     spine = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date")
     )
-    out = spine.join(counts, "date", "left").join(wau, "date", "left")
+    out = spine.join(counts, "date", "left")
     return out.select(
         "date", F.coalesce(F.col("dau"), F.lit(0)).cast("bigint").alias("dau"),
         F.coalesce(F.col("wau"), F.lit(0)).cast("bigint").alias("wau"),
