@@ -48,6 +48,15 @@ def ingest_with_quarantine(
     )
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count is one small action on the (lookup) side; beyond the bound the join
+    stays a shuffle join, so a lookup that grows with the data is never broadcast.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def key_violations(df: DataFrame, keys: Sequence[str], rename: dict[str, str] | None = None) -> DataFrame:
     """Key values that occur in more than one row or have a NULL part.
 

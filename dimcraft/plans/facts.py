@@ -167,37 +167,40 @@ def _with_exact_repeat(u: DataFrame) -> DataFrame:
 
 
 def games_validate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per data rule, the number of raw ``games`` rows (or distinct rows) that break it."""
+    """Per data rule, the number of raw ``games`` rows (or distinct rows) that break it.
+
+    One scan: identical rows are counted together (combined map-side), team ids are
+    looked up in the small team list (broadcast behind a size check, so a team that
+    plays in a large share of games causes no skewed shuffle), and the rules are
+    summed per game and then overall.
+    """
     games = read_raw(spark, source_dir, "games")
-    team_ids = read_raw(spark, source_dir, "teams").select("team_id").distinct()
-    d = distinct_rows(games)
+    per_row = games.groupBy(*games.columns).agg(F.count(F.lit(1)).alias("_n"))
+    team_ids = checks.broadcast_if_small(read_raw(spark, source_dir, "teams").select("team_id").distinct())
     home = team_ids.select(F.col("team_id").alias("home_team_id"), F.lit(True).alias("_home_known"))
     away = team_ids.select(F.col("team_id").alias("visitor_team_id"), F.lit(True).alias("_away_known"))
-    dk = d.join(home, "home_team_id", "left").join(away, "visitor_team_id", "left")
+    rows = per_row.join(home, "home_team_id", "left").join(away, "visitor_team_id", "left")
 
     def n(cond: F.Column) -> F.Column:
         return F.count(F.when(cond, F.lit(1)))
 
     hw = F.col("home_team_wins")
-    per_row = games.agg(F.count(F.lit(1)).alias("_rows"))
-    per_distinct = dk.agg(
-        F.count(F.lit(1)).alias("_distinct"),
-        n(hw.isNull()).alias("null_result"),
-        n(hw.isNotNull() & F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull()
-          & ((hw == 1) != (F.col("pts_home") > F.col("pts_away")))).alias("result_mismatch"),
-        n(F.col("home_team_id") == F.col("visitor_team_id")).alias("same_team"),
-        n(F.col("_home_known").isNull() | F.col("_away_known").isNull()).alias("unknown_team"),
-    )
-    conflicts = d.groupBy("game_id").agg(F.count(F.lit(1)).alias("_n")).agg(
-        n(F.col("_n") > 1).alias("conflicting_game_id")
+    rules = {
+        "null_result": hw.isNull(),
+        "result_mismatch": hw.isNotNull() & F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull()
+        & ((hw == 1) != (F.col("pts_home") > F.col("pts_away"))),
+        "same_team": F.col("home_team_id") == F.col("visitor_team_id"),
+        "unknown_team": F.col("_home_known").isNull() | F.col("_away_known").isNull(),
+    }
+    per_game = rows.groupBy("game_id").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+        *[n(cond).alias(rule) for rule, cond in rules.items()],
     )
-    u = (
-        checks.rule_counts(per_row, ["_rows"])
-        .unionByName(checks.rule_counts(per_distinct, ["_distinct", "null_result", "result_mismatch", "same_team",
-                                                       "unknown_team"]))
-        .unionByName(checks.rule_counts(conflicts, ["conflicting_game_id"]))
+    totals = per_game.agg(
+        *[F.sum(c).alias(c) for c in ["_rows", "_distinct", *rules]],
+        F.count(F.when(F.col("_distinct") > 1, 1)).alias("conflicting_game_id"),
     )
-    return _with_exact_repeat(u)
+    return _with_exact_repeat(checks.rule_counts(totals, ["_rows", "_distinct", *rules, "conflicting_game_id"]))
 
 
 def team_season_records(spark: SparkSession, source_dir: str) -> DataFrame:
