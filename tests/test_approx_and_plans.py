@@ -108,3 +108,14 @@ def test_repeated_deliveries_are_dropped_before_the_shuffle(spark, small_dir):
     for df in (facts.fct_game_details_load(spark, small_dir), graph.graph_pair_edges(spark, small_dir),
                facts.game_details_dedup(spark, small_dir)):
         assert "WindowGroupLimit" in _static_plan(spark, df) and ", Partial" in _static_plan(spark, df)
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from dimcraft.operators.checks import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(3).withColumnRenamed("id", "k")
+    joined = big.join(broadcast_if_small(small, max_rows=10), "k")
+    assert "BroadcastHashJoin" in _static_plan(spark, joined)
+    joined = big.join(broadcast_if_small(small, max_rows=2), "k")
+    assert "BroadcastHashJoin" not in _static_plan(spark, joined)
