@@ -179,3 +179,21 @@ def test_web_event_ingest_writes_valid_rows_by_day(spark, odd_dir, scratch):
     bad = spark.read.parquet(f"{scratch}/bad")
     assert bad.count() == activity.read_raw(spark, odd_dir, "web_events").count() - activity.with_event_ts(
         activity.read_raw(spark, odd_dir, "web_events")).where("event_ts IS NOT NULL").count()
+
+
+def test_box_score_quarantine_splits_rows_by_rule(spark, odd_dir, scratch):
+    import duckdb
+
+    kept = facts.quarantine_game_details(spark, odd_dir, f"{scratch}/quarantine")
+    side = spark.read.parquet(f"{scratch}/quarantine")
+    con = duckdb.connect()
+    src = f"{odd_dir}/game_details.parquet"
+    games = f"{odd_dir}/games.parquet"
+    orphan = f"game_id NOT IN (SELECT game_id FROM read_parquet('{games}'))"
+    bad_min = "min IS NOT NULL AND NOT regexp_full_match(min, '[0-9]+(:[0-9]{2})?')"
+    n_orphan = con.sql(f"SELECT count(*) FROM read_parquet('{src}') WHERE {orphan}").fetchall()[0][0]
+    n_bad = con.sql(f"SELECT count(*) FROM read_parquet('{src}') WHERE NOT ({orphan}) AND {bad_min}").fetchall()[0][0]
+    n_all = con.sql(f"SELECT count(*) FROM read_parquet('{src}')").fetchall()[0][0]
+    got = {r.reason: r.n for r in side.groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    assert got.get("orphan_game", 0) == n_orphan and got.get("bad_minutes", 0) == n_bad
+    assert kept.count() == n_all - n_orphan - n_bad
