@@ -197,3 +197,14 @@ def test_box_score_quarantine_splits_rows_by_rule(spark, odd_dir, scratch):
     got = {r.reason: r.n for r in side.groupBy("reason").agg(F.count("*").alias("n")).collect()}
     assert got.get("orphan_game", 0) == n_orphan and got.get("bad_minutes", 0) == n_bad
     assert kept.count() == n_all - n_orphan - n_bad
+
+
+def test_fact_load_reports_key_collisions_without_failing(spark, odd_dir, scratch):
+    details, games = read_raw(spark, odd_dir, "game_details"), read_raw(spark, odd_dir, "games")
+    facts.load_fact_table(spark, details, games, f"{scratch}/fct", f"{scratch}/collisions")
+    same_rows(spark.read.parquet(f"{scratch}/collisions"), facts.fct_game_details_key_check(spark, odd_dir))
+
+
+def test_components_table_is_written(spark, small_dir, scratch):
+    graph.write_teammate_components(spark, small_dir, f"{scratch}/components")
+    same_rows(spark.read.parquet(f"{scratch}/components"), graph.graph_teammate_components(spark, small_dir))
