@@ -167,7 +167,9 @@ def near_duplicates(
     ).checkpoint()
     banded = classes.select(F.col("first").alias("node"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    meet = banded.join(shared, "band").select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct().checkpoint()
+    # Every class is tied to the first of its hubs, and so are its other hubs: as connected, with few distinct ties.
+    hubs = banded.join(shared, "band").groupBy("node").agg(F.min("hub").alias("dst"), F.collect_set("hub").alias("hubs"))
+    meet = hubs.select(F.explode(F.array_union("hubs", F.array("node"))).alias("src"), "dst").distinct().checkpoint()
     groups = connected_components(meet.select(F.col("src").alias("node")), meet).withColumnRenamed("node", "id")
 
     # A group of more than a block is cut in parts, and each two of its parts meet in a task of their own.
