@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimcraft.llm.tables import read_table
@@ -50,9 +50,9 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: n - width + 1], ahead[width - 1 : n])
 
 
-def segments(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of strings with one anchor: the anchor's hash, a hash of the run's bytes, and where it starts."""
-    anchors, prints, starts = [], [], []
+def segments(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of strings with one anchor: the anchor's hash, a hash of the run's bytes, its start and number of strings."""
+    anchors, prints, starts, counts = [], [], [], []
     for first in range(0, len(text) - length + 1, CHUNK):
         part = text[first : first + CHUNK + length - 1]
         hashes = gram_hashes(part)
@@ -63,8 +63,9 @@ def segments(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
         anchors.append(hashes[at[start]].view(np.int64))
         prints.append(np.array([xxhash.xxh3_64_intdigest(part[a:b].data) for a, b in zip(start.tolist(), stop.tolist())], np.uint64).view(np.int64))
         starts.append(start + first)
+        counts.append(stop - start - length + 1)
     none = np.empty(0, np.int64)
-    return np.concatenate([none, *anchors]), np.concatenate([none, *prints]), np.concatenate([none, *starts])
+    return tuple(np.concatenate([none, *x]) for x in (anchors, prints, starts, counts))
 
 
 def sort_suffixes(texts: list[bytes], counts: list[int], length: int) -> tuple[np.ndarray, np.ndarray, bytes]:
@@ -144,61 +145,77 @@ def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, task_bytes: int = 4_000_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, task_bytes: int = 4_000_000,
+    most_kinds: int = 20_000,
+) -> DataFrame:
     """One row per row of ``docs`` with what is left after removing every repeated string of ``length`` bytes.
 
     A byte is removed if it lies in a string of ``length`` UTF-8 bytes of its text that also begins
     anywhere else, in the same text or another one; all texts are judged as they come. Returns the id,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256`` (of the bytes left). NULL
     and shorter texts lose nothing. A repeated row is a copy, so all of its text goes. An id must not
-    come with different texts, and rows without an id are left out. Other columns are ignored.
+    come with different texts, and rows without an id are left out. Other columns are ignored. Tasks sort about ``task_bytes`` of text; an
+    anchor with more than ``most_kinds`` different segments has its strings counted by digest instead.
     """
     spark = docs.sparkSession
     work_dir(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     kind = texts.schema["id"].dataType.simpleString()
 
+    parts = ["anchors", "prints", "start", "count"]
+
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
             rows = []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                anchors, prints, starts = segments(data[a:b], length)
-                rows.append((b - a, hashlib.sha256(data[a:b].data).hexdigest(), anchors, prints, starts))
-            size, digest, *lists = zip(*rows) if rows else [[]] * 5
+                rows.append((b - a, hashlib.sha256(data[a:b].data).hexdigest(), *segments(data[a:b], length)))
+            size, digest, *lists = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(size, pa.int64()), pa.array(digest, pa.string()), *(pa.array(x, pa.list_(pa.int64())) for x in lists)],
-                ["id", "n_bytes", "digest", "anchors", "prints", "starts"],
+                ["id", "n_bytes", "digest", *parts],
             )
 
-    marked = texts.mapInArrow(mark, f"id {kind}, n_bytes long, digest string, anchors array<long>, prints array<long>, starts array<long>").checkpoint()
-    placed = marked.select(
-        "id", "n_bytes", "starts", F.posexplode(F.arrays_zip("anchors", "prints")).alias("k", "s")
-    ).select(
-        "id", "s.*", F.get("starts", F.col("k")).alias("start"),
-        (F.coalesce(F.get("starts", F.col("k") + 1), F.col("n_bytes") - length + 1) - F.get("starts", F.col("k"))).alias("count"),
+    marked = texts.mapInArrow(mark, f"id {kind}, n_bytes long, digest string, " + ", ".join(f"{p} array<long>" for p in parts)).checkpoint()
+    placed = marked.select("id", F.explode(F.arrays_zip(*parts)).alias("s")).select("id", "s.*")
+    # Only segments with a copy, or with an anchor that other segments have too, can hold repeats.
+    different = (
+        placed.groupBy("anchors", "prints").agg(F.count("*").alias("times"), F.min(F.struct("id", "start", "count")).alias("example"))
+        .withColumn("kinds", F.count("*").over(Window.partitionBy("anchors"))).where("times > 1 OR kinds > 1").checkpoint()
     )
-    different = placed.groupBy("anchors", "prints").agg(F.count("*").alias("times"), F.min(F.struct("id", "start", "count")).alias("example")).checkpoint()
-    anchors = different.groupBy("anchors").agg(F.count("*").alias("kinds")).where("kinds > 1").drop("kinds")
-    compared = different.join(anchors, "anchors")
+    compared = different.where(f"kinds BETWEEN 2 AND {most_kinds}")
     total = compared.agg(F.sum(F.col("example.count") + length)).first()[0] or 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
-            for row, parts in enumerate(batch.column("parts").to_pylist()):
+            for row, wanted in enumerate(batch.column("parts").to_pylist()):
                 at = int(offsets[row])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *(pa.array([p[c] for p in parts], pa.int64()) for c in ("anchors", "prints", "count")),
-                        pa.array([data[at + p["start"] : at + p["start"] + p["count"] + length - 1].tobytes() for p in parts], pa.binary()),
+                        *(pa.array([p[c] for p in wanted], pa.int64()) for c in ("anchors", "prints", "count")),
+                        pa.array([data[at + p["start"] : at + p["start"] + p["count"] + length - 1].tobytes() for p in wanted], pa.binary()),
                     ],
                     ["anchors", "prints", "count", "bytes"],
                 )
 
-    parts = compared.select("anchors", "prints", "example.*").groupBy("id").agg(F.collect_list(F.struct("anchors", "prints", "start", "count")).alias("parts"))
+    def with_bytes(wanted: DataFrame) -> DataFrame:
+        lists = wanted.select("anchors", "prints", "example.*").groupBy("id").agg(F.collect_list(F.struct(*parts)).alias("parts"))
+        return texts.join(lists, "id").mapInArrow(cut, "anchors long, prints long, count long, bytes binary")
+
     tasks = max(1, math.ceil(total / task_bytes))
 
+    def digest_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                n = row["count"]
+                digests = [xxhash.xxh3_128_digest(row["bytes"][k : k + length]) for k in range(n)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["anchors"]] * n, pa.int64()), pa.array([row["prints"]] * n, pa.int64()), pa.array(range(n), pa.int64()), pa.array(digests, pa.binary())],
+                    ["anchors", "prints", "first", "digest"],
+                )
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["anchors", "prints"])
         found = [runs_of(flags) for flags in repeated_starts(rows["bytes"].tolist(), rows["count"].tolist(), length)]
@@ -206,7 +223,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return out[[len(f[0]) > 0 for f in found]]
 
     sorted_out = (
-        texts.join(parts, "id").mapInArrow(cut, "anchors long, prints long, count long, bytes binary")
+        with_bytes(compared)
         .groupBy(F.pmod(F.xxhash64("anchors"), F.lit(tasks)).alias("task"))
         .applyInPandas(compare, "anchors long, prints long, first array<long>, last array<long>")
     )
@@ -214,6 +231,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "anchors", "prints", F.array(F.lit(0).cast("long")).alias("first"), F.array("example.count").alias("last")
     )
     repeats = sorted_out.unionByName(whole)
+    busy = different.where(F.col("kinds") > most_kinds)
+    if not busy.isEmpty():
+        # Too many segments to sort in one task: count their strings one by one, over all tasks.
+        strings = with_bytes(busy).mapInArrow(digest_strings, "anchors long, prints long, first long, digest binary").checkpoint()
+        again = strings.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+        repeats = repeats.unionByName(strings.join(again, "digest").select("anchors", "prints", F.array("first").alias("first"), F.array(F.col("first") + 1).alias("last")))
     spans = placed.join(repeats, ["anchors", "prints"]).select(
         "id", F.explode(F.arrays_zip("first", "last")).alias("r"), "start"
     ).groupBy("id").agg(F.collect_set(F.struct((F.col("start") + F.col("r.first")).alias("a"), (F.col("start") + F.col("r.last") + length - 1).alias("b"))).alias("spans"))
