@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def clock_minutes(text: Column) -> Column:

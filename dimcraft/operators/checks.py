@@ -32,9 +32,9 @@ def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
 def ingest_with_quarantine(
     df: DataFrame, keys: Sequence[str], path: str, quarantine_path: str, partition_by: str
 ) -> None:
-    """Write the distinct rows with a full key to ``path`` (partitioned by ``partition_by``,
-    replacing only the partitions written) and the rows with a NULL key part, as delivered,
-    to ``quarantine_path``."""
+    """Write the distinct rows with a full key to ``path`` (partitioned by ``partition_by``)
+    and the rows with a NULL key part, as delivered, to ``quarantine_path``. Both tables are
+    replaced whole, so a period that left the input leaves the table too."""
     good, bad = split_null_keys(df, keys)
     bad.write.mode("overwrite").parquet(quarantine_path)
     (
@@ -42,21 +42,12 @@ def ingest_with_quarantine(
         .hint("rebalance", partition_by)
         .sortWithinPartitions(partition_by)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(partition_by)
         .parquet(path)
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is one small action on the (lookup) side; beyond the bound the join
-    stays a shuffle join, so a lookup that grows with the data is never broadcast.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def key_violations(df: DataFrame, keys: Sequence[str], rename: dict[str, str] | None = None) -> DataFrame:
     """Key values that occur in more than one row or have a NULL part.
 

@@ -47,13 +47,13 @@ def pair_rows(df: DataFrame, group: str, member: str, name: str, fields: Sequenc
     skew-join handling rather than held by one task.
     """
     keep = [group, member, name, *fields]
-    a = df.select(*[F.col(c).alias(f"a_{c}") for c in keep])
-    b = df.select(*[F.col(c).alias(f"b_{c}") for c in keep])
+    # Filtered before the two sides part, so that both read the same shuffled rows.
+    d = df.select(*keep).where(F.col(group).isNotNull() & F.col(member).isNotNull() & F.col(name).isNotNull())
+    a = d.select(*[F.col(c).alias(f"a_{c}") for c in keep])
+    b = d.select(*[F.col(c).alias(f"b_{c}") for c in keep])
     cond = (
         (F.col(f"a_{group}") == F.col(f"b_{group}"))
         & (F.col(f"a_{member}") > F.col(f"b_{member}"))
-        & F.col(f"a_{name}").isNotNull()
-        & F.col(f"b_{name}").isNotNull()
         & (F.col(f"a_{name}") != F.col(f"b_{name}"))
     )
     return a.join(b, cond, "inner")

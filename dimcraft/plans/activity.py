@@ -56,17 +56,19 @@ def active_pairs(events: DataFrame) -> DataFrame:
     return counted(events).select("user_id", "day").distinct()
 
 
-def datelist_snapshots(pairs: DataFrame, through: dt.date, since: dt.date | None = None) -> DataFrame:
-    """users_cumulated rows for days ``[since or first, through]`` from (user_id, day) rows.
+def collect_days(pairs: DataFrame, through: dt.date) -> DataFrame:
+    """Each user's sorted distinct active days up to ``through``, and the first of them.
 
-    One shuffle collects each user's distinct active days into a sorted array (a
-    set, combined map-side, so a heavy user ships at most one entry per day and
-    task); each daily row is a filter of it. Repeated pairs are fine.
+    One shuffle; sets are combined map-side, so a heavy user ships at most one entry per
+    day and task. Repeated pairs are fine.
     """
-    upto = pairs.where(F.col("day") <= F.lit(through))
-    collected = upto.groupBy("user_id").agg(
+    return pairs.where(F.col("day") <= F.lit(through)).groupBy("user_id").agg(
         F.array_sort(F.collect_set("day")).alias("days"), F.min("day").alias("first_day")
     )
+
+
+def expand_days(collected: DataFrame, through: dt.date, since: dt.date | None = None) -> DataFrame:
+    """users_cumulated rows for days ``[since or first, through]``; each is a filter of the user's list."""
     start = F.col("first_day") if since is None else F.greatest(F.col("first_day"), F.lit(since))
     rows = collected.where(start <= F.lit(through)).withColumn(
         "date", F.explode(F.sequence(start, F.lit(through), F.expr("INTERVAL 1 DAY")))
@@ -76,6 +78,21 @@ def datelist_snapshots(pairs: DataFrame, through: dt.date, since: dt.date | None
     )
 
 
+def datelist_snapshots(pairs: DataFrame, through: dt.date, since: dt.date | None = None) -> DataFrame:
+    """users_cumulated rows for days ``[since or first, through]`` from (user_id, day) rows."""
+    return expand_days(collect_days(pairs, through), through, since)
+
+
+def events_of_days(events: DataFrame, last: dt.date, first: dt.date | None = None) -> DataFrame:
+    """Events whose time text names a day of ``[first, last]``.
+
+    Valid times begin with their day, so comparing texts is enough, and the Parquet scan can skip
+    row groups by it. Invalid texts may pass; parsing drops them.
+    """
+    rows = events.where(F.col("event_time") < str(last + dt.timedelta(days=1)))
+    return rows if first is None else rows.where(F.col("event_time") >= str(first))
+
+
 def datelist_step(prev: DataFrame, pairs: DataFrame, day: dt.date) -> DataFrame:
     """users_cumulated for ``day`` from the rows of the day before and the day's active users.
 
@@ -163,16 +180,16 @@ def users_active_last_7_days(
 ) -> DataFrame:
     """Per day of ``[start, end]``: users active that day and within the 7 days ending on it.
 
-    Each distinct (user, day) pair is credited to the 7 window days it falls in; one
-    aggregate per (window day, user) says whether the user was active on the day
-    itself, and a second, small one counts both per day.
+    The one large shuffle collects each user's active days. Every user then yields each window
+    day at most once, marked if it is an active day, and the counts per day are combined map-side.
     """
-    pairs = active_pairs(read_raw(spark, source_dir, "web_events"))
-    credited = pairs.select(
-        "user_id", "day",
-        F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), 6), F.expr("INTERVAL 1 DAY"))).alias("date"),
-    ).where(F.col("date").between(F.lit(start), F.lit(end)))
-    per_user = credited.groupBy("date", "user_id").agg(F.max(F.col("day") == F.col("date")).alias("_today"))
+    users = collect_days(counted(read_raw(spark, source_dir, "web_events")), end)
+    window = F.array_distinct(F.flatten(F.transform(
+        "days", lambda d: F.sequence(d, F.date_add(d, 6), F.expr("INTERVAL 1 DAY"))
+    )))
+    per_user = users.select("days", F.explode(window).alias("date")).where(
+        F.col("date").between(F.lit(start), F.lit(end))
+    ).select("date", F.array_contains("days", F.col("date")).alias("_today"))
     counts = per_user.groupBy("date").agg(
         F.count(F.when(F.col("_today"), 1)).cast("bigint").alias("dau"),
         F.count(F.lit(1)).cast("bigint").alias("wau"),
@@ -194,10 +211,56 @@ def users_cumulated_backfill(spark: SparkSession, source_dir: str, through: dt.d
 
 def users_cumulated_step(spark: SparkSession, source_dir: str, day: dt.date = dt.date(2023, 1, 2)) -> DataFrame:
     """Advance users_cumulated from the day before ``day`` to ``day``."""
-    pairs = counted(read_raw(spark, source_dir, "web_events"))
+    events = read_raw(spark, source_dir, "web_events")
     before = day - dt.timedelta(days=1)
-    prev = datelist_snapshots(pairs, before, since=before)
-    return datelist_step(prev, pairs, day)
+    prev = datelist_snapshots(counted(events_of_days(events, before)), before, since=before)
+    return datelist_step(prev, counted(events_of_days(events, day, first=day)), day)
+
+
+def user_growth_accounting(
+    spark: SparkSession, source_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END
+) -> DataFrame:
+    """Per day, how many users are new, retained, resurrected, churned or dormant.
+
+    A user is counted from the first active day on: active today for the first time (new), also
+    yesterday (retained) or earlier (resurrected); or not today but yesterday (churned), or neither.
+    """
+    users = collect_days(counted(read_raw(spark, source_dir, "web_events")), end).where(F.col("first_day") <= F.lit(end))
+    daily = users.select("days", "first_day", F.explode(F.sequence(
+        F.greatest("first_day", F.lit(start)), F.lit(end), F.expr("INTERVAL 1 DAY")
+    )).alias("date"))
+    today = F.array_contains("days", F.col("date"))
+    yesterday = F.array_contains("days", F.date_sub("date", 1))
+    new = F.col("first_day") == F.col("date")
+    states = {
+        "new_users": new, "retained_users": today & yesterday, "resurrected_users": today & ~yesterday & ~new,
+        "churned_users": ~today & yesterday, "dormant_users": ~today & ~yesterday,
+    }
+    counts = daily.groupBy("date").agg(*[F.count_if(c).alias(name) for name, c in states.items()])
+    spine = spark.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date")
+    )
+    return spine.join(counts, "date", "left").select(
+        "date", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in states]
+    )
+
+
+def user_retention_cohorts(spark: SparkSession, source_dir: str, end: dt.date = MONTH_END) -> DataFrame:
+    """For users grouped by first active day, the share active again on each following day through ``end``.
+
+    Each user adds one row per active day; days without activity come from the cohorts themselves.
+    """
+    users = collect_days(counted(read_raw(spark, source_dir, "web_events")), end)
+    active = users.select(F.col("first_day").alias("cohort_date"), F.explode("days").alias("_day")).groupBy(
+        "cohort_date", F.date_diff("_day", "cohort_date").alias("day_number")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("active_users"))
+    # Everyone is active on day 0, so that day's count is the cohort's size.
+    cohorts = active.where("day_number = 0").select("cohort_date", F.col("active_users").alias("cohort_users"))
+    grid = cohorts.withColumn("day_number", F.explode(F.sequence(F.lit(0), F.date_diff(F.lit(end), "cohort_date"))))
+    found = F.coalesce("active_users", F.lit(0)).cast("bigint")
+    return grid.join(active, ["cohort_date", "day_number"], "left").select(
+        "cohort_date", "day_number", "cohort_users", found.alias("active_users"), (found / F.col("cohort_users")).alias("retention")
+    )
 
 
 # ---------------------------------------------------------------- table jobs
@@ -207,25 +270,33 @@ def users_cumulated_table(path: str) -> PartitionedTable:
 
 
 def ingest_web_events(spark: SparkSession, source_dir: str, path: str, quarantine_path: str) -> None:
-    """Typed ingest: invalid times to the quarantine table, valid distinct rows partitioned by day."""
+    """Typed ingest: invalid times to the quarantine table, valid distinct rows partitioned by day.
+
+    Both tables are replaced whole, so a day that left the input leaves the table too."""
     e = with_event_ts(read_raw(spark, source_dir, "web_events"))
     e.where(F.col("event_ts").isNull()).drop("event_ts").write.mode("overwrite").parquet(quarantine_path)
     valid = distinct_rows(e.where(F.col("event_ts").isNotNull())).withColumn("day", F.col("event_ts").cast("date"))
-    PartitionedTable(path, ["day"]).write(valid)
+    table = PartitionedTable(path, ["day"])
+    table.layout(valid).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
 
 
 def build_users_cumulated(
     spark: SparkSession, source_dir: str, path: str, through: dt.date = MONTH_END,
-    days_per_job: int = 7, resume: bool = True,
+    days_per_job: int = 7, resume: bool = True, quarantine_path: str | None = None,
 ) -> list[dt.date]:
     """Write users_cumulated through ``through``, resuming after the last complete day.
 
-    Active pairs are computed and checkpointed once; then each job writes a block of
-    ``days_per_job`` days, replacing only those day partitions.
+    Each user's active days are collected and checkpointed once; then each job writes a
+    block of ``days_per_job`` days, replacing only those day partitions. Events whose time
+    cannot be read go to ``quarantine_path``, if given.
     """
+    work_dir(spark)
     table = users_cumulated_table(path)
-    pairs = active_pairs(read_raw(spark, source_dir, "web_events")).where(F.col("day") <= F.lit(through))
-    first = pairs.agg(F.min("day")).first()[0]
+    events = read_raw(spark, source_dir, "web_events")
+    if quarantine_path:
+        with_event_ts(events).where("event_ts IS NULL").drop("event_ts").write.mode("overwrite").parquet(quarantine_path)
+    users = collect_days(counted(events), through).checkpoint()
+    first = users.agg(F.min("first_day")).first()[0]
     if first is None:
         return []
     done = {dt.date.fromisoformat(v) for v in table.partition_values(spark)} if resume else set()
@@ -234,12 +305,10 @@ def build_users_cumulated(
         start += dt.timedelta(days=1)
     if start > through:
         return []
-    work_dir(spark)
-    pairs = pairs.checkpoint()
     written, a = [], start
     while a <= through:
         b = min(a + dt.timedelta(days=days_per_job - 1), through)
-        table.write(datelist_snapshots(pairs, b, since=a))
+        table.write(expand_days(users, b, since=a))
         written.extend(a + dt.timedelta(days=i) for i in range((b - a).days + 1))
         a = b + dt.timedelta(days=1)
     return written
@@ -250,5 +319,5 @@ def advance_users_cumulated(spark: SparkSession, source_dir: str, path: str, day
     table = users_cumulated_table(path)
     table.create(spark)
     prev = table.read(spark).where(F.col("date") == F.lit(day - dt.timedelta(days=1)))
-    pairs = active_pairs(read_raw(spark, source_dir, "web_events"))
-    table.write(datelist_step(prev, pairs, day))
+    events = events_of_days(read_raw(spark, source_dir, "web_events"), day, first=day)
+    table.write(datelist_step(prev, counted(events), day))

@@ -65,3 +65,36 @@ USERS_CUMULATED_THROUGH_JAN_31 = _USERS_CUMULATED
 USERS_CUMULATED_JAN_2 = f"SELECT * FROM ({_USERS_CUMULATED}) WHERE date = DATE '2023-01-02'"
 
 USERS_CUMULATED_JAN_31 = f"SELECT * FROM ({_USERS_CUMULATED}) WHERE date = DATE '2023-01-31'"
+
+_USER_DAYS = """
+SELECT DISTINCT CAST(user_id AS VARCHAR) AS user_id, CAST(try_cast(event_time AS TIMESTAMP) AS DATE) AS day
+FROM web_events
+WHERE user_id IS NOT NULL AND try_cast(event_time AS TIMESTAMP) <= TIMESTAMP '2023-01-31 23:59:59.999999'
+  AND regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+"""
+
+USER_GROWTH_BY_DAY = f"""
+WITH pairs AS ({_USER_DAYS}),
+calendar AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2023-01-01', DATE '2023-02-01', INTERVAL 1 DAY) t(d)),
+state AS (
+  SELECT c.date, p.user_id, max(p.day = c.date) AS today, max(p.day = c.date - 1) AS yesterday, min(p.day) = c.date AS fresh
+  FROM calendar c JOIN pairs p ON p.day <= c.date GROUP BY c.date, p.user_id
+)
+SELECT c.date, count(*) FILTER (fresh) AS new_users, count(*) FILTER (today AND yesterday) AS retained_users,
+       count(*) FILTER (today AND NOT yesterday AND NOT fresh) AS resurrected_users,
+       count(*) FILTER (NOT today AND yesterday) AS churned_users,
+       count(*) FILTER (NOT today AND NOT yesterday) AS dormant_users
+FROM calendar c LEFT JOIN state s ON s.date = c.date GROUP BY c.date
+"""
+
+RETENTION_BY_FIRST_DAY = f"""
+WITH pairs AS ({_USER_DAYS}),
+users AS (SELECT user_id, min(day) AS cohort_date FROM pairs GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM users GROUP BY cohort_date),
+grid AS (SELECT *, unnest(range(0, DATE '2023-01-31' - cohort_date + 1)) AS day_number FROM sizes)
+SELECT g.cohort_date, CAST(g.day_number AS INTEGER) AS day_number, g.cohort_users, count(p.user_id) AS active_users,
+       count(p.user_id) / g.cohort_users AS retention
+FROM grid g JOIN users u ON u.cohort_date = g.cohort_date
+LEFT JOIN pairs p ON p.user_id = u.user_id AND p.day = g.cohort_date + CAST(g.day_number AS INTEGER)
+GROUP BY g.cohort_date, g.day_number, g.cohort_users
+"""

@@ -202,9 +202,10 @@ def ingest_actor_films(spark: SparkSession, source_dir: str, path: str, quaranti
     checks.ingest_with_quarantine(raw, ["actorid", "filmid", "year"], path, quarantine_path, "year")
 
 
-def actors_at(spark: SparkSession, actors_path: str, year: int) -> DataFrame:
-    """Every actor's stored snapshot as of ``year`` (reads only that year's partition)."""
-    return cumulative.snapshot_at(actors_table(actors_path).read(spark), PERIOD, year)
+def actors_at(spark: SparkSession, actors_path: str, year: int, actor_id: str | None = None) -> DataFrame:
+    """The stored snapshot of every actor, or of one, as of ``year`` (reads only that year's partition)."""
+    key = [(KEY, actor_id)] if actor_id is not None else []
+    return cumulative.snapshot_at(actors_table(actors_path).read(spark), PERIOD, year, key)
 
 
 def actors_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2020) -> DataFrame:
@@ -224,11 +225,11 @@ def actors_scd_incremental(spark: SparkSession, source_dir: str, year: int = LAS
 # ---------------------------------------------------------------- table jobs
 
 def actors_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, [PERIOD], ACTORS_SCHEMA)
+    return PartitionedTable(path, [PERIOD], ACTORS_SCHEMA, sort_within=[KEY])
 
 
 def actors_scd_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, [PERIOD], ACTORS_SCD_SCHEMA)
+    return PartitionedTable(path, [PERIOD], ACTORS_SCD_SCHEMA, sort_within=[KEY, "start_date"])
 
 
 def build_actors_table(

@@ -26,7 +26,7 @@ from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
 DETAIL_KEY = ["game_id", "team_id", "player_id"]
 FACT_KEY = ["game_id", "dim_team_id", "dim_player_id"]
 POSITION_LABELS = ["G", "F", "C"]
-CLOCK_PATTERN = r"^[0-9]+(:[0-9]{2})?$"
+CLOCK_PATTERN = r"^[0-9]+(:[0-9]{2})?\z"
 
 # Measures copied from the box score, as (fact column, source column).
 MEASURES = [
@@ -170,13 +170,13 @@ def games_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per data rule, the number of raw ``games`` rows (or distinct rows) that break it.
 
     One scan: identical rows are counted together (combined map-side), team ids are
-    looked up in the small team list (broadcast behind a size check, so a team that
-    plays in a large share of games causes no skewed shuffle), and the rules are
+    looked up in the team list (adaptive execution broadcasts it if its measured size
+    is small, and splits a busy team's partition otherwise), and the rules are
     summed per game and then overall.
     """
     games = read_raw(spark, source_dir, "games")
     per_row = games.groupBy(*games.columns).agg(F.count(F.lit(1)).alias("_n"))
-    team_ids = checks.broadcast_if_small(read_raw(spark, source_dir, "teams").select("team_id").distinct())
+    team_ids = read_raw(spark, source_dir, "teams").select("team_id").distinct()
     home = team_ids.select(F.col("team_id").alias("home_team_id"), F.lit(True).alias("_home_known"))
     away = team_ids.select(F.col("team_id").alias("visitor_team_id"), F.lit(True).alias("_away_known"))
     rows = per_row.join(home, "home_team_id", "left").join(away, "visitor_team_id", "left")
@@ -320,13 +320,14 @@ def fact_table(path: str) -> PartitionedTable:
 
 def load_fact_table(spark: SparkSession, details: DataFrame, games: DataFrame, path: str,
                     collisions_path: str | None = None) -> None:
-    """Write the fact table, replacing the seasons it covers.
+    """Write the fact table, replacing the seasons it covers whole: a game that moved to another
+    date leaves nothing behind on its old one.
 
     (date, team, player) collisions are reported to ``collisions_path`` (if given)
     and never fail the load.
     """
     fact = build_fact(details, games, extra=("game_id", "src_order"))
-    fact_table(path).write(fact)
+    fact_table(path).replace(fact)
     if collisions_path:
         stored = fact_table(path).read(spark)
         report = checks.key_collisions(stored, ["game_date", "dim_team_id", "dim_player_id"])

@@ -26,11 +26,11 @@ from dimcraft.operators.dedup import dedup_first
 from dimcraft.sources.raw import read_raw
 from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
 
-PLAYER_PROPS = T.StructType([
-    T.StructField("player_name", T.StringType()), T.StructField("number_of_games", T.LongType()),
-    T.StructField("total_points", T.LongType()), T.StructField("teams", T.ArrayType(T.IntegerType())),
+PLAYER_DELTAS = T.StructType([
+    T.StructField("player_id", T.IntegerType()), T.StructField("player_name", T.StringType()),
+    T.StructField("number_of_games", T.LongType()), T.StructField("total_points", T.LongType()),
+    T.StructField("teams", T.ArrayType(T.IntegerType())), T.StructField("batch", T.LongType()),
 ])
-VERTEX_BUCKETS = 16
 
 
 # ---------------------------------------------------------------- vertices
@@ -45,13 +45,12 @@ def game_vertices_from(games: DataFrame) -> DataFrame:
 
 
 def player_aggregates(details: DataFrame) -> DataFrame:
-    """Per player id: greatest name, row count, point total, sorted distinct teams, last src_order."""
+    """Per player id: greatest name, row count, point total, sorted distinct teams."""
     return details.groupBy("player_id").agg(
         F.max("player_name").alias("player_name"),
         F.count(F.lit(1)).cast("bigint").alias("number_of_games"),
         F.sum("pts").cast("bigint").alias("total_points"),
         F.array_sort(F.collect_set("team_id")).alias("teams"),
-        F.max("src_order").alias("src_order_through"),
     )
 
 
@@ -130,7 +129,11 @@ def pair_edges_of(first_rows: DataFrame) -> DataFrame:
 
 
 def all_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    first_rows = first_per_player_game(read_raw(spark, source_dir, "game_details"))
+    """Both kinds of edges from one deduplicated copy of the rows, kept in the checkpoint folder."""
+    work_dir(spark)
+    first_rows = first_per_player_game(read_raw(spark, source_dir, "game_details")).select(
+        "player_id", "game_id", "player_name", "start_position", "pts", "team_id", "team_abbreviation"
+    ).checkpoint()
     return plays_in_edges_of(first_rows).unionByName(pair_edges_of(first_rows))
 
 
@@ -174,14 +177,16 @@ def graph_edges_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def graph_max_points_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Highest single-game points per player name over each vertex's outgoing edges.
 
-    Edges are reduced to one row per subject (its best points) before the join, so
-    the join and the final grouping see one row per vertex, not one per edge.
+    Only ``plays_in`` edges carry points, so no player pairs are built. Edges are reduced
+    to one row per subject (its best points) before the join, so the join and the final
+    grouping see one row per vertex, not one per edge.
     """
-    e = all_edges(spark, source_dir)
+    details = read_raw(spark, source_dir, "game_details")
+    e = plays_in_edges_from(details)
     best = e.groupBy("subject_identifier", "subject_type").agg(
         F.max(json_field(F.col("properties"), "pts").cast("int")).alias("_pts")
     )
-    j = graph.outgoing(all_vertices(spark, source_dir), best)
+    j = graph.outgoing(player_vertices_from(details), best)
     out = j.groupBy(json_field(F.col("v.properties"), "player_name").alias("player_name")).agg(
         F.max("_pts").alias("max_pts")
     )
@@ -190,8 +195,8 @@ def graph_max_points_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def graph_neighbor_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player-to-player edge with the subject's name, games-per-point ratio and pair totals."""
-    e = all_edges(spark, source_dir).where(F.col("object_type") == "player")
-    j = graph.outgoing(all_vertices(spark, source_dir), e)
+    details = read_raw(spark, source_dir, "game_details")
+    j = graph.outgoing(player_vertices_from(details), pair_edges_from(details))
     games = json_field(F.col("v.properties"), "number_of_games").cast("double")
     points = json_field(F.col("v.properties"), "total_points").cast("double")
     return j.select(
@@ -254,95 +259,56 @@ def write_teammate_components(spark: SparkSession, source_dir: str, path: str) -
 
 # ---------------------------------------------------------------- table jobs
 
+def _replace_table(df: DataFrame, keys: list[str], partition_by: str, what: str, path: str) -> None:
+    """Compute ``df`` once, check that ``keys`` is unique, then replace the whole table at ``path``."""
+    work_dir(df.sparkSession)
+    rows = df.checkpoint()
+    checks.assert_unique(rows, keys, what)
+    (
+        rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path)
+    )
+
+
 def write_vertices(v: DataFrame, path: str) -> None:
     """Check that (identifier, type) is unique, then replace the vertices table (partitioned by type)."""
-    checks.assert_unique(v, ["identifier", "type"], "vertices")
-    v = v.select(*graph.VERTEX_COLUMNS).hint("rebalance", "type").sortWithinPartitions("type")
-    v.write.mode("overwrite").partitionBy("type").parquet(path)
+    _replace_table(v.select(*graph.VERTEX_COLUMNS), ["identifier", "type"], "type", "vertices", path)
 
 
 def write_edges(e: DataFrame, path: str) -> None:
     """Check that the edge key is unique, then replace the edges table (partitioned by edge_type)."""
-    checks.assert_unique(e, graph.EDGE_KEY, "edges")
-    e = e.select(*graph.EDGE_COLUMNS).hint("rebalance", "edge_type").sortWithinPartitions("edge_type")
-    e.write.mode("overwrite").partitionBy("edge_type").parquet(path)
-
+    _replace_table(e.select(*graph.EDGE_COLUMNS), graph.EDGE_KEY, "edge_type", "edges", path)
 
-def player_vertex_table(path: str) -> PartitionedTable:
-    """Player vertices stored by hash bucket of the id, with the last merged ``src_order`` per vertex."""
-    schema = T.StructType([
-        T.StructField("identifier", T.StringType()), T.StructField("properties", T.StringType()),
-        T.StructField("src_order_through", T.LongType()), T.StructField("type", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
-    ])
-    return PartitionedTable(path, ["type", "bucket"], schema)
 
+def player_delta_table(path: str) -> PartitionedTable:
+    """What each delivered batch adds to each player: one partition per batch."""
+    return PartitionedTable(path, ["batch"], PLAYER_DELTAS)
 
-def _bucket(identifier: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(identifier), F.lit(VERTEX_BUCKETS)).cast("int")
 
+def merge_player_vertices(path: str, new_rows: DataFrame, batch: int) -> None:
+    """Add a batch of delivered box-score rows to the stored player vertices.
 
-def write_player_vertices(details: DataFrame, path: str) -> None:
-    a = player_aggregates(details)
-    out = a.select(
-        F.col("player_id").cast("string").alias("identifier"), player_props(a).alias("properties"),
-        "src_order_through", F.lit("player").alias("type"),
-    ).withColumn("bucket", _bucket(F.col("identifier")))
-    player_vertex_table(path).write(out)
-
+    The batch is reduced to one row per player and stored under its own number, so nothing that is
+    stored already is read or rewritten. Batches may come in any order, and a repeated batch
+    replaces itself. :func:`stored_player_vertices` adds the batches up.
+    """
+    delta = player_delta_table(path).conform(player_aggregates(new_rows).withColumn("batch", F.lit(batch))).drop("batch")
+    delta.write.mode("overwrite").parquet(f"{path}/batch={int(batch)}")
 
-def merge_player_vertices(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
-    """Upsert player vertices with newly delivered box-score rows.
 
-    Counts and point totals add up, team lists are unioned and the greatest name is
-    kept. Each vertex remembers the last ``src_order`` merged into it and ignores
-    rows at or below it, so rerunning a batch changes nothing. Only the hash buckets
-    that hold changed vertices are rewritten; other vertices stay in place.
-    """
-    work_dir(spark)
-    table = player_vertex_table(path)
-    table.create(spark)
-    keyed = new_rows.withColumn("_id", F.col("player_id").cast("string")).withColumn("bucket", _bucket(F.col("_id")))
-    keyed = keyed.persist()
-    stored = table.read_touched(spark, keyed, "bucket").where(F.col("type") == "player")
-    marks = stored.select(F.col("identifier").alias("_id"), "src_order_through")
-    fresh = keyed.join(marks, "_id", "left").where(
-        F.col("src_order_through").isNull() | (F.col("src_order") > F.col("src_order_through"))
-    ).drop("_id", "bucket", "src_order_through")
-    delta = player_aggregates(fresh).select(
-        F.col("player_id").cast("string").alias("identifier"),
-        F.col("player_name").alias("n_name"), F.col("number_of_games").alias("n_games"),
-        F.col("total_points").alias("n_pts"), F.col("teams").alias("n_teams"),
-        F.col("src_order_through").alias("n_mark"),
-    ).withColumn("bucket", _bucket(F.col("identifier")))
-    old = stored.select(
-        "identifier", "bucket", F.from_json("properties", PLAYER_PROPS).alias("p"),
-        F.col("src_order_through").alias("o_mark"),
-    )
-    j = old.join(delta, ["identifier", "bucket"], "full")
-    empty = F.array().cast(T.ArrayType(T.IntegerType()))
-    merged = j.select(
-        "identifier", "bucket",
-        F.greatest(F.col("p.player_name"), F.col("n_name")).alias("player_name"),
-        (F.coalesce(F.col("p.number_of_games"), F.lit(0)) + F.coalesce(F.col("n_games"), F.lit(0)))
-        .cast("bigint").alias("number_of_games"),
-        F.when(F.col("p.total_points").isNull() & F.col("n_pts").isNull(), F.lit(None).cast("bigint"))
-        .otherwise(F.coalesce(F.col("p.total_points"), F.lit(0)) + F.coalesce(F.col("n_pts"), F.lit(0)))
-        .alias("total_points"),
-        F.array_sort(F.array_union(F.coalesce(F.col("p.teams"), empty), F.coalesce(F.col("n_teams"), empty)))
-        .alias("teams"),
-        F.greatest(F.col("o_mark"), F.col("n_mark")).alias("src_order_through"),
+def stored_player_vertices(spark: SparkSession, path: str) -> DataFrame:
+    """One vertex per player over all stored batches."""
+    total = player_delta_table(path).read(spark).groupBy("player_id").agg(
+        F.max("player_name").alias("player_name"),
+        F.sum("number_of_games").cast("bigint").alias("number_of_games"),
+        F.sum("total_points").cast("bigint").alias("total_points"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("teams")))).alias("teams"),
     )
-    out = merged.select(
-        "identifier", player_props(merged).alias("properties"), "src_order_through",
-        F.lit("player").alias("type"), "bucket",
-    ).checkpoint()
-    table.write(out)
-    keyed.unpersist()
+    return graph.vertices(total, F.col("player_id"), "player", player_props(total))
 
 
 def graph_player_vertices_merge(spark: SparkSession, source_dir: str, split: int | None = None) -> DataFrame:
-    """Player vertices built from deliveries up to ``split``, then merged with the rest.
+    """Player vertices from deliveries up to ``split``, then refreshed with the rest.
 
     ``split`` defaults to the median delivery sequence; any value gives the same result.
     """
@@ -350,6 +316,6 @@ def graph_player_vertices_merge(spark: SparkSession, source_dir: str, split: int
     if split is None:
         split = details.agg(F.percentile_approx("src_order", 0.5)).first()[0]
     path = f"{new_run_dir(spark, 'player-vertices')}/vertices"
-    write_player_vertices(details.where(F.col("src_order") <= split), path)
-    merge_player_vertices(spark, path, details.where(F.col("src_order") > split))
-    return player_vertex_table(path).read(spark).select("identifier", "type", "properties")
+    merge_player_vertices(path, details.where(F.col("src_order") <= split), 1)
+    merge_player_vertices(path, details.where(F.col("src_order") > split), 2)
+    return stored_player_vertices(spark, path)

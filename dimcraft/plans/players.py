@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimcraft.functions.bands import SCORING_LABELS, scoring_class
+from dimcraft.functions.bands import scoring_class
 from dimcraft.operators import checks, cumulative, scd
 from dimcraft.operators.dedup import distinct_rows
 from dimcraft.sources.raw import read_raw
@@ -234,9 +234,42 @@ def ingest_player_seasons(spark: SparkSession, source_dir: str, path: str, quara
     checks.ingest_with_quarantine(raw, [KEY, "season"], path, quarantine_path, "season")
 
 
-def players_at(spark: SparkSession, players_path: str, season: int) -> DataFrame:
-    """Every player's stored snapshot as of ``season`` (reads only that season's partition)."""
-    return cumulative.snapshot_at(players_table(players_path).read(spark), PERIOD, season)
+def players_at(spark: SparkSession, players_path: str, season: int, player: str | None = None) -> DataFrame:
+    """The stored snapshot of every player, or of one, as of ``season``.
+
+    Reads only that season's partition and, as it is sorted by name, only the row groups that can
+    hold ``player``.
+    """
+    key = [(KEY, player)] if player is not None else []
+    return cumulative.snapshot_at(players_table(players_path).read(spark), PERIOD, season, key)
+
+
+def player_class_at(spark: SparkSession, scd_path: str, version: int, player: str, season: int) -> DataFrame:
+    """The row of the stored history ``version`` that covers one player's ``season``, skipped or not."""
+    rows = cumulative.snapshot_at(players_scd_table(scd_path).read(spark), PERIOD, version, [(KEY, player)])
+    return rows.where(F.lit(season).between(F.col("start_season"), F.col("end_season")))
+
+
+def players_scd_point_lookup(
+    spark: SparkSession, source_dir: str, version: int = LAST_SEASON, first: int = 1996
+) -> DataFrame:
+    """Scoring class and activity of every player in every season from ``first`` through ``version``.
+
+    Answered from a stored history version, so seasons that a player skipped have an answer too;
+    seasons before a player's first give NULL. Each history row answers the seasons of its interval,
+    so requests and answers meet in an equi-join on player and season.
+    """
+    path = f"{new_run_dir(spark, 'players-scd')}/history"
+    players_scd_table(path).write(players_scd_backfill(spark, source_dir, version))
+    history = cumulative.snapshot_at(players_scd_table(path).read(spark), PERIOD, version)
+    answers = history.select(
+        KEY, F.explode(F.sequence("start_season", "end_season")).alias("season"), "scoring_class", "is_active",
+        "start_season", "end_season",
+    )
+    requests = read_raw(spark, source_dir, "player_seasons").select(KEY).distinct().select(
+        KEY, F.explode(F.sequence(F.lit(first), F.lit(version))).alias("season")
+    )
+    return requests.join(answers, [KEY, "season"], "left")
 
 
 def players_scd_change_flags(spark: SparkSession, source_dir: str, through: int = 2021) -> DataFrame:
@@ -336,22 +369,14 @@ def player_season_class_asof(spark: SparkSession, source_dir: str, as_of: int =
                     "v.start_season")
 
 
-def class_values(spark: SparkSession, source_dir: str, through: int = LAST_SEASON) -> DataFrame:
-    """The scoring_class column of the players table, for domain checks."""
-    return players_cumulative_backfill(spark, source_dir, through).select("scoring_class")
-
-
-SCORING_CLASS_LABELS = SCORING_LABELS
-
-
 # ---------------------------------------------------------------- table jobs
 
 def players_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, [PERIOD], PLAYERS_SCHEMA)
+    return PartitionedTable(path, [PERIOD], PLAYERS_SCHEMA, sort_within=[KEY])
 
 
 def players_scd_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, [PERIOD], PLAYERS_SCD_SCHEMA)
+    return PartitionedTable(path, [PERIOD], PLAYERS_SCD_SCHEMA, sort_within=[KEY, "start_season"])
 
 
 def build_players_table(

@@ -212,3 +212,10 @@ moves AS (
 SELECT season, from_class, to_class, count(*) AS n_players FROM moves WHERE from_class IS NOT NULL
 GROUP BY season, from_class, to_class
 """
+
+PLAYER_CLASS_AT_EVERY_SEASON = f"""
+SELECT r.player_name, CAST(r.season AS INTEGER) AS season, h.scoring_class, h.is_active, h.start_season, h.end_season
+FROM (SELECT DISTINCT player_name, unnest(range(1996, 2023)) AS season FROM player_seasons) r
+LEFT JOIN ({PLAYERS_SCD_AS_OF_2022}) h
+  ON h.player_name = r.player_name AND r.season BETWEEN h.start_season AND h.end_season
+"""

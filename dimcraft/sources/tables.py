@@ -16,7 +16,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -104,26 +104,42 @@ class PartitionedTable:
             .parquet(self.path)
         )
 
+    def replace(self, df: DataFrame) -> None:
+        """Replace every value of the first partition column that ``df`` covers as a whole.
+
+        Unlike :meth:`write`, this also drops deeper partitions of such a value that ``df`` no
+        longer has. One job per value, each committed at its end; ``df`` is computed once.
+        """
+        work_dir(df.sparkSession)
+        first, *deeper = self.partition_by
+        if self.schema is not None:
+            self.create(df.sparkSession)
+        rows = self.conform(df).checkpoint()
+        # A table has few periods, whatever its size.
+        for (value,) in rows.select(first).distinct().collect():
+            part = rows.where(F.col(first).eqNullSafe(F.lit(value))).drop(first)
+            if deeper:
+                part = part.hint("rebalance", *deeper).sortWithinPartitions(*deeper, *self.sort_within)
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else quote(str(value), safe=" ")
+            writer = part.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            (writer.partitionBy(*deeper) if deeper else writer).parquet(f"{self.path}/{first}={name}")
+
     def append(self, df: DataFrame) -> None:
         """Append rows (new files) without touching existing ones."""
         self.layout(self.conform(df)).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
-    def read_touched(
-        self, spark: SparkSession, touched: DataFrame, column: str | None = None, max_values: int = 10000
-    ) -> DataFrame:
+    def read_touched(self, spark: SparkSession, touched: DataFrame, column: str | None = None) -> DataFrame:
         """Rows of the partitions whose ``column`` value (default: the first partition
-        column) occurs in ``touched``.
+        column) occurs in ``touched``, NULL included.
 
-        The distinct values (a batch touches few periods or buckets) are fetched and
-        applied as a literal filter, so the scan lists and reads only those
-        partitions. Past ``max_values`` values a semi-join is used instead.
+        The smallest and largest value become a literal range, so the scan skips all
+        partitions outside it; a semi-join on the distinct values drops the rest.
         """
         col = column or self.partition_by[0]
-        values = [r[0] for r in touched.select(col).distinct().limit(max_values + 1).collect()]
-        table = self.read(spark)
-        if len(values) > max_values:
-            return table.join(touched.select(col).distinct(), col, "left_semi")
-        return table.where(F.col(col).isin(values)) if values else table.where(F.lit(False))
+        low, high = touched.agg(F.min(col), F.max(col)).first()
+        values = touched.select(F.col(col).alias("_touched")).distinct()
+        table = self.read(spark).where(F.col(col).isNull() | F.col(col).between(F.lit(low), F.lit(high)))
+        return table.join(values, F.col(col).eqNullSafe(F.col("_touched")), "left_semi")
 
     def exists(self, spark: SparkSession) -> bool:
         try:
@@ -141,16 +157,11 @@ class PartitionedTable:
         return reader.parquet(self.path)
 
     def partition_values(self, spark: SparkSession) -> list[str]:
-        """Values of the first partition column that hold data, from the file listing.
+        """Values of the first partition column that hold data.
 
-        Only file names are read (no data scan), so this is cheap on any table size.
+        Reads no column of the data files: partition values come from the folder names.
         """
         if not self.exists(spark):
             return []
-        col = self.partition_by[0]
-        values = set()
-        for f in spark.read.parquet(self.path).inputFiles():
-            for part in f.split("/"):
-                if part.startswith(col + "="):
-                    values.add(unquote(part[len(col) + 1:]))
-        return sorted(values)
+        rows = self.read(spark).select(F.col(self.partition_by[0]).cast("string")).distinct().collect()
+        return sorted(r[0] for r in rows if r[0] is not None)

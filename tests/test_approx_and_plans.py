@@ -110,12 +110,8 @@ def test_repeated_deliveries_are_dropped_before_the_shuffle(spark, small_dir):
         assert "WindowGroupLimit" in _static_plan(spark, df) and ", Partial" in _static_plan(spark, df)
 
 
-def test_broadcast_only_within_the_bound(spark):
-    from dimcraft.operators.checks import broadcast_if_small
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(3).withColumnRenamed("id", "k")
-    joined = big.join(broadcast_if_small(small, max_rows=10), "k")
-    assert "BroadcastHashJoin" in _static_plan(spark, joined)
-    joined = big.join(broadcast_if_small(small, max_rows=2), "k")
-    assert "BroadcastHashJoin" not in _static_plan(spark, joined)
+def test_reports_read_only_what_they_need(spark, small_dir):
+    # The highest scores need no player pairs, and the pair report shuffles its games once for both sides.
+    assert "a_player_id" not in _static_plan(spark, graph.graph_max_points_by_name(spark, small_dir))
+    plan = _static_plan(spark, activity.users_cumulated_step(spark, small_dir))
+    assert "LessThan(event_time,2023-01-03)" in plan and "GreaterThanOrEqual(event_time,2023-01-02)" in plan

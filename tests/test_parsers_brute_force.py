@@ -56,6 +56,7 @@ clocks = st.one_of(
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=st.lists(times, min_size=20, max_size=60))
 def test_event_time_parser_matches_python(spark, values):
+    values = [*values, *(f"{v}\n" for v in values[:10]), "2023-01-01 00:00:00\n"]
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = {r.t: r.ts for r in df.select("t", parse_event_time(F.col("t")).alias("ts")).collect()}
     for v in values:
@@ -65,6 +66,7 @@ def test_event_time_parser_matches_python(spark, values):
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=st.lists(clocks, min_size=20, max_size=60))
 def test_clock_parser_matches_python(spark, values):
+    values = [*values, *(f"{v}\n" for v in values[:10]), "12\n"]
     df = spark.createDataFrame([(v,) for v in values], "m string")
     got = {r.m: r.x for r in df.select("m", clock_minutes(F.col("m")).alias("x")).collect()}
     for v in values:

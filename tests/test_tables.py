@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from compare import rows_of
@@ -102,17 +104,54 @@ def test_player_vertex_merge_equals_rebuild(spark, odd_dir, scratch, fraction):
     assert rows_of(full.columns, out.collect()) == rows_of(full.columns, full.collect())
 
 
-def test_vertex_merge_rerun_changes_nothing(spark, odd_dir, scratch):
+def test_vertex_batches_merge_in_any_order_and_repeat_safely(spark, odd_dir, scratch):
     details = read_raw(spark, odd_dir, "game_details")
+    a, b = details.approxQuantile("src_order", [0.3, 0.7], 0.0)
+    batches = {1: F.col("src_order") <= a, 2: (F.col("src_order") > a) & (F.col("src_order") <= b), 3: F.col("src_order") > b}
     path = f"{scratch}/vertices"
-    split = details.approxQuantile("src_order", [0.5], 0.0)[0]
-    graph.write_player_vertices(details.where(F.col("src_order") <= split), path)
-    batch = details.where(F.col("src_order") > split)
-    graph.merge_player_vertices(spark, path, batch)
-    first = graph.player_vertex_table(path).read(spark).select("identifier", "properties").collect()
-    graph.merge_player_vertices(spark, path, batch)
-    second = graph.player_vertex_table(path).read(spark).select("identifier", "properties").collect()
-    assert sorted(first) == sorted(second)
+    full = graph.graph_player_vertices(spark, odd_dir)
+    want = rows_of(full.columns, full.collect())
+    for batch in (1, 3, 2, 3):
+        graph.merge_player_vertices(path, details.where(batches[batch]), batch)
+        if batch == 1:
+            before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/batch=1/*.parquet")}
+    assert rows_of(full.columns, graph.stored_player_vertices(spark, path).collect()) == want
+    assert before == {f: os.path.getmtime(f) for f in glob.glob(f"{path}/batch=1/*.parquet")}
+
+
+def test_reload_drops_what_a_moved_game_left_behind(spark, small_dir, scratch):
+    details, games = read_raw(spark, small_dir, "game_details"), read_raw(spark, small_dir, "games")
+    path = f"{scratch}/fct"
+    facts.load_fact_table(spark, details, games, path)
+    season, game = details.join(games, "game_id").select("season", "game_id").first()
+    moved = games.withColumn(
+        "game_date_est", F.when(F.col("game_id") == game, F.date_add("game_date_est", 400)).otherwise(F.col("game_date_est"))
+    )
+    facts.load_fact_table(spark, details, moved.where(F.col("season") == season), path)
+    want = facts.build_fact(details, moved)
+    same_rows(facts.fact_table(path).read(spark).select(*facts.FACT_COLUMNS), want.select(*facts.FACT_COLUMNS))
+
+
+def test_full_ingest_drops_vanished_partitions(spark, small_dir, scratch):
+    pq = f"{scratch}/less"
+    read_raw(spark, small_dir, "web_events").where("event_time < '2023-01-05'").write.parquet(f"{pq}/web_events.parquet")
+    for source in (small_dir, pq):
+        activity.ingest_web_events(spark, source, f"{scratch}/events", f"{scratch}/bad")
+    assert spark.read.parquet(f"{scratch}/events").agg(F.max("day")).first()[0] < dt.date(2023, 1, 5)
+    v = graph.graph_vertices_load(spark, small_dir)
+    graph.write_vertices(v, f"{scratch}/v")
+    graph.write_vertices(v.where("type <> 'team'"), f"{scratch}/v")
+    assert spark.read.parquet(f"{scratch}/v").where("type = 'team'").isEmpty()
+
+
+def test_one_players_class_from_the_stored_history(spark, small_dir, scratch):
+    path = f"{scratch}/history"
+    players.players_scd_table(path).write(players.players_scd_backfill(spark, small_dir, 2022))
+    want = players.players_scd_point_lookup(spark, small_dir).where("season = 2015 AND scoring_class IS NOT NULL").first()
+    got = players.player_class_at(spark, path, 2022, want.player_name, 2015)
+    assert [(r.scoring_class, r.start_season) for r in got.collect()] == [(want.scoring_class, want.start_season)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert f"EqualTo(player_name,{want.player_name})" in plan and "PartitionFilters: [isnotnull(current_season" in plan
 
 
 def test_graph_tables_check_keys_before_writing(spark, small_dir, scratch):
