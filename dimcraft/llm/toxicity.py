@@ -30,18 +30,20 @@ def learn_lexicon(labelled: DataFrame, most_rows: int = 20_000, most_terms: int
     """Terms of toxic texts as (letters, whole word or not), strongest first.
 
     ``labelled`` has ``doc_id``, ``text`` and ``toxic``; at most about ``most_rows`` of its rows are
-    read, chosen by a hash of the id. Texts with the same longest word count once, as near copies
-    would otherwise make all their words look toxic. A term must be more frequent in toxic texts
+    read, chosen by a hash of the id. Near copies count once, as they would
+    otherwise make all their words look toxic. A term must be more frequent in toxic texts
     than chance explains, given how many terms are tried, and be hardly ever in others.
     """
     labelled = labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
     share = min(1.0, most_rows / max(1, labelled.count()))
-    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")), lambda w: F.length(w) >= shortest)
+    in_order = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+    # The least hash of three words in a row: near copies mostly share it, other texts don't.
+    triples = F.transform(F.sequence(F.lit(1), F.greatest(F.size("in_order") - 2, F.lit(1))), lambda k: F.xxhash64(F.slice("in_order", k, 3)))
     texts = (
         labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-        .select((F.col("toxic") == 1).cast("long").alias("toxic"), words.alias("words"))
-        .withColumn("longest", F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w))))
-        .dropDuplicates(["longest"])
+        .select((F.col("toxic") == 1).cast("long").alias("toxic"), in_order.alias("in_order"))
+        .select("toxic", F.filter(F.array_distinct("in_order"), lambda w: F.length(w) >= shortest).alias("words"), F.array_min(triples).alias("likeness"))
+        .dropDuplicates(["likeness"])
     ).checkpoint()
     n, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
