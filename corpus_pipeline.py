@@ -3,6 +3,9 @@
 ``STAGES`` lists the stages in order. Each takes ``(spark, docs, source_dir)`` and returns the
 documents that it keeps, with the columns of ``documents``; the last returns the packed pieces.
 ``run`` writes each stage's result as Parquet and reads it again for the next.
+
+Decisions are made by ``doc_id``: rows that repeat an id stay or go together, and rows with a NULL
+id pass every filter. NULL texts count as empty; the language stage drops them, as it finds no letter.
 """
 
 from __future__ import annotations

@@ -14,14 +14,31 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimcraft.llm.byte_bpe import encoded_texts, ranks_file, worker_encoder
+from dimcraft.llm.byte_bpe import ByteBpe, encoded_texts, ranks_file, worker_encoder
 from dimcraft.llm.tables import read_table
 from dimcraft.sources.tables import work_dir
 
 
+#: What the tokenizer file reads as one token wherever it stands in a text, and the token's id.
+END_MARK, END_MARK_ID = "<|endoftext|>", 50256
+
+
+def marked_texts(column: pa.Array, encoder: ByteBpe) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, ids) of every text in order, in one or more parts; the end mark is one token, and splits the text around it."""
+    parts = pc.split_pattern(column.fill_null(""), END_MARK)
+    rows = pc.list_parent_indices(parts).to_numpy()
+    at = -1
+    for part, ids in encoded_texts(parts.flatten(), encoder):
+        if part > max(at, 0) and rows[part] == rows[part - 1]:
+            yield int(rows[part]), np.array([END_MARK_ID])
+        at = part
+        yield int(rows[part]), ids
+
+
 def token_pieces(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int = 0) -> DataFrame:
     """The documents' token ids, each list ended by ``end_id``, cut into pieces of at most ``length``.
 
@@ -47,7 +64,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int
                     out.append((row, piece, start, stop - start, zlib.crc32(ids[start:stop].data)))
                     start, stop, piece = stop, stop + length, piece + 1
 
-            for row, ids in encoded_texts(batch.column("text"), encoder):
+            for row, ids in marked_texts(batch.column("text"), encoder):
                 if row != at:
                     close(at)
                     at, parts = row, []

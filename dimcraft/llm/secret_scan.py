@@ -103,12 +103,14 @@ def find_secrets(
 def mask_secrets(docs: DataFrame, mask: str = "[secret]", **options) -> DataFrame:
     """``docs`` with every secret that isn't a copied example replaced by ``mask``; ``n_chars`` follows the text.
 
-    Only documents with a finding are joined with their spans; all others pass unshuffled.
-    Ids must be unique.
+    Only documents with a finding are joined with their spans; all others pass unshuffled. Spans
+    belong to an id and its text, so NULL and repeated ids do no harm. A NULL text stays NULL.
     """
-    live = find_secrets(docs, **options).select(
-        "doc_id", F.filter("spans", lambda s: ~s["example"]).alias("_live")
-    ).where(F.size("_live") > 0)
+    owner = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    key = F.sha2(F.concat(owner, F.lit(" "), F.coalesce("text", F.lit(""))), 256)
+    live = find_secrets(docs.withColumn("_key", key), id_col="_key", **options).select(
+        F.col("doc_id").alias("_key"), F.filter("spans", lambda s: ~s["example"]).alias("_live")
+    ).where(F.size("_live") > 0).dropDuplicates(["_key"])
     text = F.coalesce("text", F.lit(""))
     suspect = F.lit(False)
     for _, pattern, _, _ in [*KINDS, OWNED]:
@@ -125,7 +127,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", **options) -> DataFram
         "_live", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
         lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))),
     )
-    hit = docs.where(suspect).join(live, "doc_id", "left")
+    hit = docs.where(suspect).withColumn("_key", key).join(live, "_key", "left")
     hit = hit.withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(masked))
     hit = hit.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return hit.select(docs.columns).unionByName(docs.where(~suspect))
