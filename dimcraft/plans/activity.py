@@ -21,7 +21,7 @@ from dimcraft.functions.times import parse_event_time
 from dimcraft.operators import cumulative
 from dimcraft.operators.dedup import distinct_rows
 from dimcraft.sources.raw import read_raw
-from dimcraft.sources.tables import PartitionedTable, work_dir
+from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
 
 MONTH_START = dt.date(2023, 1, 1)
 MONTH_END = dt.date(2023, 1, 31)
@@ -321,3 +321,40 @@ def advance_users_cumulated(spark: SparkSession, source_dir: str, path: str, day
     prev = table.read(spark).where(F.col("date") == F.lit(day - dt.timedelta(days=1)))
     events = events_of_days(read_raw(spark, source_dir, "web_events"), day, first=day)
     table.write(datelist_step(prev, counted(events), day))
+
+
+def merge_late_events(spark: SparkSession, path: str, late: DataFrame, through: dt.date = MONTH_END) -> DataFrame:
+    """Merge events that arrive after their day was written into users_cumulated; returns the changed rows.
+
+    A late day enters its user's list for that day and every later one through ``through``. Only users
+    with late events are recomputed; the days that change are rewritten with the other users' rows as
+    they were. Days that a list has already change nothing, so a batch can be merged again.
+    """
+    work_dir(spark)
+    table = users_cumulated_table(path)
+    table.create(spark)
+    late_rows = expand_days(collect_days(counted(late), through), through).withColumnRenamed("dates_active", "_late")
+    known = table.read(spark)
+    none = F.array().cast("array<date>")
+    merged = F.array_sort(F.array_union(F.coalesce("dates_active", none), "_late"))
+    changed = (
+        late_rows.join(known, ["user_id", "date"], "left")
+        .where(F.col("dates_active").isNull() | (F.size(merged) > F.size("dates_active")))
+        .select("user_id", "date", merged.alias("dates_active"))
+    ).checkpoint()
+    if not changed.isEmpty():
+        others = table.read_touched(spark, changed).join(changed, ["user_id", "date"], "left_anti")
+        table.write(others.unionByName(changed).checkpoint())
+    return changed
+
+
+def users_cumulated_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of users_cumulated that the late source adds or changes once all other events are in.
+
+    The source that delivers late writes a ``T`` between date and time.
+    """
+    events = read_raw(spark, source_dir, "web_events")
+    late = F.substring("event_time", 11, 1) == "T"
+    path = f"{new_run_dir(spark, 'late-events')}/users_cumulated"
+    users_cumulated_table(path).write(datelist_snapshots(counted(events.where(~late)), MONTH_END))
+    return merge_late_events(spark, path, events.where(late))

@@ -98,3 +98,28 @@ FROM grid g JOIN users u ON u.cohort_date = g.cohort_date
 LEFT JOIN pairs p ON p.user_id = u.user_id AND p.day = g.cohort_date + CAST(g.day_number AS INTEGER)
 GROUP BY g.cohort_date, g.day_number, g.cohort_users
 """
+
+_WITHOUT_LATE = _USERS_CUMULATED.replace(
+    "FROM web_events", "FROM (SELECT * FROM web_events WHERE event_time NOT LIKE '__________T%')"
+)
+
+USERS_CUMULATED_CHANGED_BY_LATE_EVENTS = f"""
+SELECT user_id, date, dates_active
+FROM (SELECT * FROM ({_USERS_CUMULATED}) EXCEPT SELECT * FROM ({_WITHOUT_LATE}))
+"""
+
+WEB_SESSIONS = f"""
+WITH events AS (SELECT * FROM ({DISTINCT_VALID_EVENTS}) WHERE user_id IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(event_ts > lag(event_ts) OVER w + INTERVAL 30 MINUTE, true) AS starts
+  FROM events WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, url)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY event_ts, url ROWS UNBOUNDED PRECEDING) AS visit
+  FROM marked
+)
+SELECT CAST(user_id AS VARCHAR) AS user_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
+       CAST(min(event_ts) AS DATE) AS session_date, count(*) AS n_events, count(DISTINCT device_id) AS n_devices,
+       first(url ORDER BY event_ts, url NULLS LAST) AS entry_url
+FROM numbered GROUP BY user_id, visit
+"""

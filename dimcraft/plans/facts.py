@@ -20,6 +20,7 @@ from dimcraft.functions.clock import clock_minutes
 from dimcraft.functions.markers import ABSENCE_MARKERS, marker_flag
 from dimcraft.operators import checks
 from dimcraft.operators.dedup import dedup_first, distinct_rows
+from dimcraft.plans.players import LAST_SEASON, players_scd_backfill
 from dimcraft.sources.raw import read_raw
 from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
 
@@ -293,6 +294,33 @@ def teams_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranked.where("_rn = 1").drop("_rn")
 
 
+def team_season_scoring_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per team and season, the scoring of players of each class, by the class held that season.
+
+    Facts are summed per player and name first. Each history row then answers the seasons of its
+    interval, so both meet in an equi-join on name and season with one row per player.
+    """
+    per_player = fact_rows(spark, source_dir).groupBy(
+        "dim_season", "dim_team_id", "dim_player_id", F.col("dim_player_name").alias("player_name")
+    ).agg(F.count(F.lit(1)).alias("_games"), F.sum("m_pts").alias("_pts"))
+    classes = players_scd_backfill(spark, source_dir, LAST_SEASON).select(
+        "player_name", F.explode(F.sequence("start_season", "end_season")).alias("dim_season"), "scoring_class"
+    )
+    group = ["dim_season", "dim_team_id", "scoring_class"]
+    # A player listed under two names counts once per class.
+    mix = per_player.join(classes, ["player_name", "dim_season"], "left").groupBy(*group, "dim_player_id").agg(
+        F.sum("_games").alias("_games"), F.sum("_pts").alias("_pts")
+    ).groupBy(*group).agg(
+        F.count("dim_player_id").cast("bigint").alias("n_players"), F.sum("_games").cast("bigint").alias("n_player_games"),
+        F.coalesce(F.sum("_pts"), F.lit(0)).cast("bigint").alias("total_pts"),
+    )
+    team_total = F.sum("total_pts").over(Window.partitionBy("dim_season", "dim_team_id"))
+    names = teams_dedup(spark, source_dir).select(F.col("team_id").alias("dim_team_id"), "abbreviation")
+    return mix.withColumn("pts_share", F.when(team_total != 0, F.col("total_pts") / team_total)).join(
+        names, "dim_team_id", "left"
+    ).select(*group, "abbreviation", "n_players", "n_player_games", "total_pts", "pts_share")
+
+
 # ---------------------------------------------------------------- table jobs
 
 FACT_STORE_SCHEMA = T.StructType(

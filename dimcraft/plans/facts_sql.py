@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dimcraft.plans.players_sql import PLAYERS_SCD_AS_OF_2022
+
 _DECIMAL = r"'[0-9]+(\.[0-9]+)?'"
 
 
@@ -168,3 +170,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY src_order) AS r
              count(*) OVER (PARTITION BY team_id) AS n_source_rows FROM teams)
 WHERE rn = 1
 """
+
+TEAM_SEASON_POINTS_BY_CLASS = f"""
+WITH {_FACTS_CTE},
+mix AS (
+  SELECT f.dim_season, f.dim_team_id, h.scoring_class, count(DISTINCT f.dim_player_id) AS n_players,
+         count(*) AS n_player_games, CAST(coalesce(sum(f.m_pts), 0) AS BIGINT) AS total_pts
+  FROM fct f LEFT JOIN ({PLAYERS_SCD_AS_OF_2022}) h
+    ON h.player_name = f.dim_player_name AND f.dim_season BETWEEN h.start_season AND h.end_season
+  GROUP BY f.dim_season, f.dim_team_id, h.scoring_class
+)
+SELECT m.dim_season, m.dim_team_id, m.scoring_class, t.abbreviation, m.n_players, m.n_player_games, m.total_pts,
+       m.total_pts / nullif(CAST(sum(m.total_pts) OVER (PARTITION BY m.dim_season, m.dim_team_id) AS DOUBLE), 0) AS pts_share
+FROM mix m LEFT JOIN ({FIRST_TEAM_VERSIONS}) t ON t.team_id = m.dim_team_id
+"""

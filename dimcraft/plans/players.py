@@ -459,3 +459,48 @@ def players_season_rollover(spark: SparkSession, source_dir: str, season: int =
     build_players_table(spark, source_dir, players_path, through=season - 1)
     write_players_scd_version(spark, players_path, scd_path, season - 1)
     return rollover_season(spark, source_dir, players_path, scd_path, season).select(*SCD_COLUMNS)
+
+
+def correct_players_season(
+    spark: SparkSession, facts: DataFrame, late: DataFrame, players_path: str, scd_path: str, season: int,
+    through: int = LAST_SEASON,
+) -> DataFrame:
+    """Insert the ``late`` rows of ``season`` into the finished players table and history version ``through``.
+
+    ``facts`` holds all player seasons, the late ones included. Only players with a late row are
+    rebuilt; snapshots before ``season`` are neither read nor written. The snapshots are written
+    first, then the history; a rerun completes both. Returns the history rows ``removed`` and ``added``.
+    """
+    work_dir(spark)
+    affected = late.where(F.col("season") == season).select(KEY).distinct().checkpoint()
+    snapshots = players_snapshots(facts.join(affected, KEY, "left_semi"), through).checkpoint()
+
+    table = players_table(players_path)
+    others = table.read(spark).where(F.col(PERIOD).between(season, through)).join(affected, KEY, "left_anti")
+    table.write(others.unionByName(snapshots.where(F.col(PERIOD) >= season)).checkpoint())
+
+    history = players_scd_table(scd_path)
+    version = history.read(spark).where(F.col(PERIOD) == through).checkpoint()
+    corrected = players_scd_version(snapshots, through)
+    row = [KEY, "start_season", "end_season", *TRACKED]
+    before = version.join(affected, KEY, "left_semi").select(*row, F.lit(-1).alias("_sign"))
+    changes = before.unionByName(corrected.select(*row, F.lit(1).alias("_sign"))).groupBy(*row).agg(
+        F.sum("_sign").alias("_sign")
+    ).where("_sign <> 0").select(
+        KEY, "start_season", F.when(F.col("_sign") > 0, "added").otherwise("removed").alias("change"), "end_season", *TRACKED
+    ).checkpoint()
+    history.write(version.join(affected, KEY, "left_anti").unionByName(corrected))
+    return changes
+
+
+def players_season_correction(
+    spark: SparkSession, source_dir: str, season: int = 2010, through: int = LAST_SEASON
+) -> DataFrame:
+    """What changes in the player history when ``season`` is delivered after all the others."""
+    facts = season_rows(spark, source_dir)
+    run = new_run_dir(spark, "players-correction")
+    players_path, scd_path = f"{run}/players", f"{run}/players_scd"
+    players_table(players_path).write(players_snapshots(facts.where(F.col("season") != season), through))
+    write_players_scd_version(spark, players_path, scd_path, through)
+    late = facts.where(F.col("season") == season)
+    return correct_players_season(spark, facts, late, players_path, scd_path, season, through)

@@ -219,3 +219,14 @@ FROM (SELECT DISTINCT player_name, unnest(range(1996, 2023)) AS season FROM play
 LEFT JOIN ({PLAYERS_SCD_AS_OF_2022}) h
   ON h.player_name = r.player_name AND r.season BETWEEN h.start_season AND h.end_season
 """
+
+_SCD_2022_WITHOUT_2010 = PLAYERS_SCD_AS_OF_2022.replace(
+    "FROM player_seasons WHERE", "FROM player_seasons WHERE season <> 2010 AND"
+)
+
+PLAYERS_SCD_CHANGED_BY_SEASON_2010 = f"""
+WITH old AS ({_SCD_2022_WITHOUT_2010}), new AS ({PLAYERS_SCD_AS_OF_2022})
+SELECT player_name, start_season, change, end_season, scoring_class, is_active
+FROM (SELECT *, 'removed' AS change FROM (FROM old EXCEPT FROM new)
+      UNION ALL SELECT *, 'added' FROM (FROM new EXCEPT FROM old))
+"""
