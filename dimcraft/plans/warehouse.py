@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimcraft.operators.checks import CheckFailed
-from dimcraft.operators.graph import EDGE_KEY
+from dimcraft.operators.graph import EDGE_COLUMNS, EDGE_KEY, VERTEX_COLUMNS
 from dimcraft.plans import activity, actors, facts, graph, players
 from dimcraft.sources.raw import read_raw
 from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
@@ -36,21 +37,29 @@ MAY_REPEAT = ["fct_game_details"]
 BUILDS = "number long, build string"
 
 
-def build_tables(spark: SparkSession, source_dir: str, folder: str) -> dict[str, PartitionedTable]:
-    """Write all tables, and the web events whose time can't be read, under ``folder``."""
-    tables = {
+def text_columns(names: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def tables_in(folder: str) -> dict[str, PartitionedTable]:
+    """The tables of one build, by name."""
+    return {
         "players": players.players_table(f"{folder}/players"),
         "players_scd": players.players_scd_table(f"{folder}/players_scd"),
         "actors": actors.actors_table(f"{folder}/actors"),
         "actors_history_scd": actors.actors_scd_table(f"{folder}/actors_history_scd"),
         "fct_game_details": facts.fact_table(f"{folder}/fct_game_details"),
         "users_cumulated": activity.users_cumulated_table(f"{folder}/users_cumulated"),
-        "vertices": PartitionedTable(f"{folder}/vertices", ["type"]),
-        "edges": PartitionedTable(f"{folder}/edges", ["edge_type"]),
+        "vertices": PartitionedTable(f"{folder}/vertices", ["type"], text_columns(VERTEX_COLUMNS)),
+        "edges": PartitionedTable(f"{folder}/edges", ["edge_type"], text_columns(EDGE_COLUMNS)),
     }
+
+
+def build_tables(spark: SparkSession, source_dir: str, folder: str) -> dict[str, PartitionedTable]:
+    """Write all tables, and the web events whose time can't be read, under ``folder``."""
+    tables = tables_in(folder)
     for table in tables.values():
-        if table.schema is not None:
-            table.create(spark)  # an input without rows still gives a table
+        table.create(spark)  # an input without rows still gives a table
     path = {name: table.path for name, table in tables.items()}
     players.build_players_table(spark, source_dir, path["players"])
     players.write_players_scd_version(spark, path["players"], path["players_scd"], players.LAST_SEASON)
@@ -89,7 +98,7 @@ def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     newest = published_builds(spark, root).agg(F.max(F.struct("number", "build"))["build"]).first()[0]
     if newest is None:
         raise LookupError(f"no build is published under {root}")
-    return spark.read.parquet(f"{root}/{newest}/{name}")
+    return tables_in(f"{root}/{newest}")[name].read(spark)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
