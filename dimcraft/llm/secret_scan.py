@@ -21,9 +21,12 @@ KINDS = [
     ("access", r"(AKIA[A-Z0-9]+)", 1, 16),
     ("hex", r"([0-9a-f]{32,})", 1, 32),
 ]
-#: Random tokens without a known form: letters and digits mixed, delimited on both sides.
+#: Tokens without a known form, delimited on both sides; ``looks_random`` tells secrets from addresses and names.
 OWNED = ("owned", r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{24,})(?![A-Za-z0-9+/_-])", 1, 24)
 
+#: Where a letter meets a digit, or a capital after a small letter doesn't begin a word, as names seldom have it.
+CHANGES = r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z](?![a-z]{2}))"
+
 NO_SPANS = "array<struct<start:int,kind:int,end:int,hash:string>>"
 
 
@@ -51,12 +54,24 @@ def match_spans(text: Column, kind: int, pattern: str, group: int, least: int) -
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
+def looks_random(token: Column, least: int = 16) -> Column:
+    """Whether letters and digits are mixed, and the pieces between ``/+_-`` that change often have ``least`` characters in all.
+
+    Web addresses, paths and dates are made of words and numbers, and their few short codes stay below that.
+    """
+    def often(piece: Column) -> Column:
+        return 7 * F.regexp_count(piece, F.lit(CHANGES)) > F.least(F.length(piece) + 2, F.lit(27))
+
+    pieces = F.filter(F.split(token, "[/+_-]+"), often)
+    return token.rlike("[0-9].*[A-Za-z]|[A-Za-z].*[0-9]") & (F.length(F.array_join(pieces, "")) >= least)
+
+
 def candidate_spans(text: Column) -> Column:
     """Spans of all kinds in order of start, then kind; random tokens only where no named secret overlaps."""
     named = F.concat(*[match_spans(text, k, *kind[1:]) for k, kind in enumerate(KINDS)])
     tokens = F.filter(
         match_spans(text, len(KINDS), *OWNED[1:]),
-        lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"]).rlike("[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+        lambda s: looks_random(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
         & ~F.exists(named, lambda n: (n["start"] < s["end"]) & (s["start"] < n["end"])),
     )
     return F.array_sort(F.concat(named, tokens))
