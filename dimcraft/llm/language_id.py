@@ -59,14 +59,16 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_ppm(labelled: DataFrame, most_rows: int = 20_000, most_symbols: int = 64) -> PpmModel:
-    """Learn from ``text`` and ``lang`` of at most about ``most_rows`` rows, chosen by a hash of ``doc_id``.
+    """Learn from ``text`` and ``lang`` of at most about ``most_rows`` rows of each language, chosen by a hash of ``doc_id``.
 
+    A language with fewer rows is learned from all of them, however large the others are.
     The ``most_symbols - 1`` most frequent bytes get symbols of their own. Rows with a NULL
     text or language don't count. Without any row the model knows no language.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, most_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), most_rows / F.count("*")).alias("share"))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share") * (1 << 40)
+    sample = labelled.join(F.broadcast(shares), "lang").where(chosen).select("text", "lang")  # one share for each language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
