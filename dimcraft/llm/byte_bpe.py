@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dimcraft.llm.tables import read_table
-from dimcraft.llm.text_arrays import PAD, Block, span_keys, text_blocks
+from dimcraft.llm.text_arrays import PAD, Block, by_character, span_keys, text_blocks
 
 #: What the slices equal, for reference and tests.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,22 +45,7 @@ def codepoint_classes() -> np.ndarray:
 
 def byte_classes(data: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8 text, the class of the character that it belongs to."""
-    table = codepoint_classes()
-    classes = table[:256][data]
-    wide = np.flatnonzero(data >= 0xC0)
-    wide = wide[wide < len(data) - 3]
-    if len(wide):
-        lead = data[wide].astype(np.int32)
-        b1, b2, b3 = (data[wide + k].astype(np.int32) & 0x3F for k in (1, 2, 3))
-        three, four = lead >= 0xE0, lead >= 0xF0
-        code = ((lead & 0x1F) << 6) | b1
-        code[three] = (((lead & 0x0F) << 12) | (b1 << 6) | b2)[three]
-        code[four] = (((lead & 0x07) << 18) | (b1 << 12) | (b2 << 6) | b3)[four]
-        kind = table[np.minimum(code, 0x10FFFF)]
-        classes[wide] = classes[wide + 1] = kind
-        classes[wide[three] + 2] = kind[three]
-        classes[wide[four] + 3] = kind[four]
-    return classes
+    return by_character(data, codepoint_classes())
 
 
 def slice_starts(block: Block) -> tuple[np.ndarray, np.ndarray]:

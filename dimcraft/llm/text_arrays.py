@@ -7,6 +7,8 @@ processed one after the other; no part of a text is left out.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,8 +21,34 @@ PAD = 16
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
-#: Bytes of words: ASCII letters and digits, and all of any other character.
-IN_WORD = _WORD | (np.arange(256) >= 128)
+#: Kinds of characters: between words, letter or digit, and mark on the letter before.
+BETWEEN, LETTER, MARK = range(3)
+
+
+@functools.cache
+def word_characters() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = {"L": LETTER, "N": LETTER, "M": MARK}
+    return np.fromiter((kinds.get(unicodedata.category(chr(c))[0], BETWEEN) for c in range(0x110000)), np.uint8, 0x110000)
+
+
+def by_character(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text, what ``table`` has for the code point that it belongs to."""
+    values = table[:256][data]
+    wide = np.flatnonzero(data >= 0xC0)
+    wide = wide[wide < len(data) - 3]
+    if len(wide):
+        lead = data[wide].astype(np.int32)
+        b1, b2, b3 = (data[wide + k].astype(np.int32) & 0x3F for k in (1, 2, 3))
+        three, four = lead >= 0xE0, lead >= 0xF0
+        code = ((lead & 0x1F) << 6) | b1
+        code[three] = (((lead & 0x0F) << 12) | (b1 << 6) | b2)[three]
+        code[four] = (((lead & 0x07) << 18) | (b1 << 12) | (b2 << 6) | b3)[four]
+        value = table[np.minimum(code, 0x10FFFF)]
+        values[wide] = values[wide + 1] = value
+        values[wide[three] + 2] = value[three]
+        values[wide[four] + 3] = value[four]
+    return values
 
 
 @dataclass
@@ -86,8 +114,9 @@ def text_blocks(column: pa.Array, most_bytes: int = 1 << 21) -> Iterator[Block]:
 
 
 def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each word: ASCII letters, digits and non-ASCII characters in a row within one text."""
-    inside = np.concatenate([[False], IN_WORD[block.data[: block.size]], [False]])
+    """Start and end of each word: letters, digits and their marks in a row within one text."""
+    kinds = by_character(block.data, word_characters())[: block.size]
+    inside = np.concatenate([[False], kinds != BETWEEN, [False]])
     apart = ~(inside[1:] & inside[:-1])  # whether no word goes on from the byte before
     apart[block.bounds] = True
     return np.flatnonzero(inside[1:] & apart), np.flatnonzero(inside[:-1] & apart)

@@ -36,7 +36,7 @@ def learn_lexicon(labelled: DataFrame, most_rows: int = 20_000, most_terms: int
     """
     labelled = labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
     share = min(1.0, most_rows / max(1, labelled.count()))
-    in_order = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+    in_order = F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+")
     # The least hash of three words in a row: near copies mostly share it, other texts don't.
     triples = F.transform(F.sequence(F.lit(1), F.greatest(F.size("in_order") - 2, F.lit(1))), lambda k: F.xxhash64(F.slice("in_order", k, 3)))
     texts = (
