@@ -35,11 +35,11 @@ def band_counts(threshold: float, recall: float, most_hashes: int = 128) -> tupl
 
 
 def word_keys(column: pa.Array) -> Iterator[np.ndarray]:
-    """For every text in order, a hash of each of its words in lower case."""
+    """For every text in order, a hash of each of its words in lower case; in scripts without spaces, of each letter."""
     parts: list[np.ndarray] = []
     at = 0
     for block in text_blocks(pc.utf8_lower(column.fill_null(""))):
-        starts, ends = word_spans(block)
+        starts, ends = word_spans(block, single=True)
         keys = span_keys(block.data, starts, ends - starts)
         cut = np.searchsorted(starts, block.bounds)
         for k, row in enumerate(block.rows.tolist()):
@@ -153,7 +153,7 @@ def near_duplicates(
     Two documents are linked if the Jaccard similarity of their sets of ``width`` words in a row is
     at least ``threshold``; ``n_links`` counts all documents linked to this one, copies included. A
     pair right at the threshold is found with probability ``recall``, closer ones more surely. Case
-    and punctuation don't count. A text without a word, or NULL, has no link. Repeated
+    and punctuation don't count, and in scripts without spaces each letter is a word. A text without a word, or NULL, has no link. Repeated
     rows count as copies; if an id comes with several texts, one of them is compared. Rows with a
     NULL id are left out, and ids are integers. Work in a group of near copies that all differ grows with its square.
     """

@@ -21,15 +21,25 @@ PAD = 16
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
-#: Kinds of characters: between words, letter or digit, and mark on the letter before.
-BETWEEN, LETTER, MARK = range(3)
+#: Kinds of characters: between words, letter or digit, mark on the letter before, and letter of a script without spaces.
+BETWEEN, LETTER, MARK, UNSPACED = range(4)
+
+#: Scripts without spaces between words: Thai and Lao, Burmese, Khmer, Tai, Japanese and Chinese.
+UNSPACED_RANGES = [
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007), (0x3040, 0x30FF),
+    (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF),
+]
 
 
 @functools.cache
 def word_characters() -> np.ndarray:
     """The kind of every code point."""
     kinds = {"L": LETTER, "N": LETTER, "M": MARK}
-    return np.fromiter((kinds.get(unicodedata.category(chr(c))[0], BETWEEN) for c in range(0x110000)), np.uint8, 0x110000)
+    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], BETWEEN) for c in range(0x110000)), np.uint8, 0x110000)
+    for first, last in UNSPACED_RANGES:
+        own = table[first : last + 1]
+        own[own == LETTER] = UNSPACED
+    return table
 
 
 def by_character(data: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -113,12 +123,19 @@ def text_blocks(column: pa.Array, most_bytes: int = 1 << 21) -> Iterator[Block]:
         yield block()
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each word: letters, digits and their marks in a row within one text."""
+def word_spans(block: Block, single: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word: letters, digits and their marks in a row within one text.
+
+    With ``single``, each letter of a script without spaces is a word, together with its marks.
+    """
     kinds = by_character(block.data, word_characters())[: block.size]
     inside = np.concatenate([[False], kinds != BETWEEN, [False]])
     apart = ~(inside[1:] & inside[:-1])  # whether no word goes on from the byte before
     apart[block.bounds] = True
+    if single and (kinds == UNSPACED).any():
+        first = (block.data[: block.size] & 0xC0) != 0x80  # bytes that begin a character
+        after = np.concatenate([[False], kinds[:-1] == UNSPACED])
+        apart[:-1] |= first & ((kinds == UNSPACED) | (after & (kinds == LETTER)))
     return np.flatnonzero(inside[1:] & apart), np.flatnonzero(inside[:-1] & apart)
 
 
