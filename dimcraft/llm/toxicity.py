@@ -26,13 +26,14 @@ from dimcraft.sources.tables import work_dir
 QUOTES = [b'"', "«".encode(), "»".encode(), "“".encode(), "”".encode(), "„".encode()]
 
 
-def learn_lexicon(labelled: DataFrame, most_rows: int = 20_000, most_terms: int = 200, shortest: int = 4) -> list[tuple[str, bool]]:
+def learn_lexicon(labelled: DataFrame, most_rows: int = 20_000, shortest: int = 4) -> list[tuple[str, bool]]:
     """Terms of toxic texts as (letters, whole word or not), strongest first.
 
     ``labelled`` has ``doc_id``, ``text`` and ``toxic``; at most about ``most_rows`` of its rows are
     read, chosen by a hash of the id. Near copies count once, as they would
     otherwise make all their words look toxic. A term must be more frequent in toxic texts
-    than chance explains, given how many terms are tried, and be hardly ever in others.
+    than chance explains, given how many terms are tried, and be hardly ever in others. Every such
+    term is kept, unless a stronger one covers it.
     """
     labelled = labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
     share = min(1.0, most_rows / max(1, labelled.count()))
@@ -59,13 +60,14 @@ def learn_lexicon(labelled: DataFrame, most_rows: int = 20_000, most_terms: int
     gain = F.col("bad") * F.log(F.col("bad") / F.col("all") / rate)
     rows = counts.where((gain > math.log(tried / 0.01)) & (F.col("bad") > 0.9 * F.col("all"))).orderBy(
         F.desc("bad"), F.desc(F.length("term")), "term"
-    ).limit(20 * most_terms).collect()
-    kept: dict[str, int] = {}
-    for row in rows:
-        extends = any(row["term"].startswith(k) for k in kept)
-        adds = all(row["bad"] > 1.2 * bad for k, bad in kept.items() if k.startswith(row["term"]))
-        if not extends and adds and len(kept) < most_terms:
-            kept[row["term"]] = row["bad"]
+    ).select("term").collect()  # as many as the rows read can bear out
+    kept: dict[str, None] = {}
+    begun: set[str] = set()  # all beginnings of kept terms
+    for (term,) in rows:
+        beginnings = [term[:k] for k in range(1, len(term) + 1)]
+        if term not in begun and not any(b in kept for b in beginnings):
+            kept[term] = None
+            begun.update(beginnings)
     return [(term.rstrip(" "), term.endswith(" ")) for term in kept]
 
 
@@ -140,6 +142,16 @@ def fuzzy_automaton(terms: list[tuple[str, bool]], long: int = 6) -> Automaton:
     return Automaton(symbols, np.array([rows[k] for k in range(len(states))], np.int32), np.array([accepted(s) for s in states], np.int32))
 
 
+def lexicon_automata(terms: list[tuple[str, bool]], most_terms: int = 200) -> list[Automaton]:
+    """Automata for parts of the lexicon, each of bounded size, that accept words as terms of the whole lexicon."""
+    automata = []
+    for first in range(0, len(terms), most_terms):
+        auto = fuzzy_automaton(terms[first : first + most_terms])
+        auto.accept[auto.accept >= 0] += 2 * first
+        automata.append(auto)
+    return automata
+
+
 def match_words(auto: Automaton, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words that the automaton accepts, by position in ``starts``, and what it accepts them as."""
     word, state, at = np.arange(len(starts)), np.ones(len(starts), np.int32), starts
@@ -156,19 +168,30 @@ def match_words(auto: Automaton, data: np.ndarray, starts: np.ndarray, ends: np.
     return np.concatenate([np.empty(0, np.int64), *found]), np.concatenate([np.empty(0, np.int32), *codes])
 
 
-def find_terms(docs: DataFrame, auto: Automaton, window: int = 60) -> DataFrame:
+def match_lexicon(automata: list[Automaton], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``match_words`` for all automata; a word that several accept counts once, as the best spelled term."""
+    found = [match_words(auto, data, starts, ends) for auto in automata]
+    word = np.concatenate([np.empty(0, np.int64), *[f[0] for f in found]])
+    codes = np.concatenate([np.empty(0, np.int32), *[f[1] for f in found]])
+    order = np.lexsort((codes, codes % 2, word))
+    word, codes = word[order], codes[order]
+    first = np.diff(word, prepend=-1) > 0
+    return word[first], codes[first]
+
+
+def find_terms(docs: DataFrame, automata: list[Automaton], window: int = 60) -> DataFrame:
     """``doc_id`` and ``found`` for each row: the distinct (code, quoted) of its words.
 
     A word is quoted if a quotation mark stands in the ``window`` bytes on either side of it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(auto)  # grows with the lexicon, which has a bound
+    shared = docs.sparkSession.sparkContext.broadcast(automata)  # grows with the lexicon, and so with the rows it is learned from
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[set[tuple[int, bool]]] = [set() for _ in range(batch.num_rows)]
             for block in text_blocks(pc.utf8_lower(batch.column("text").fill_null(""))):
                 starts, ends = word_spans(block)
-                word, codes = match_words(shared.value, block.data, starts, ends)
+                word, codes = match_lexicon(shared.value, block.data, starts, ends)
                 part = np.searchsorted(block.bounds, starts[word], "right") - 1
                 for start, end, code, p in zip(starts[word].tolist(), ends[word].tolist(), codes.tolist(), part.tolist()):
                     before = block.data[max(start - window, int(block.bounds[p])) : start].tobytes()
@@ -195,7 +218,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, misspelled: float = 0.1,
     work_dir(docs.sparkSession)
     labels = labels.select("doc_id", "toxic").where("toxic IS NOT NULL")
     terms = learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
-    found = find_terms(docs, fuzzy_automaton(terms)).checkpoint()
+    found = find_terms(docs, lexicon_automata(terms)).checkpoint()
     seen = found.join(labels, "doc_id").select((F.col("toxic") == 1).alias("toxic"), F.array_distinct("found.code").alias("codes"))
     # One row for each term, misspelled or not, and label.
     counts = {(r["code"], r["toxic"]): r["n"] for r in seen.select("toxic", F.explode_outer(F.when(
@@ -213,7 +236,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, misspelled: float = 0.1,
 
     nothing = (none_bad + rate) / (none_bad + none_good + 1)
     prior = math.log(rate / (1 - rate))
-    weights = F.array(F.lit(0.0), *[F.lit(weight(k)) for k in range(2 * len(terms))])
+    # One literal, however many terms there are.
+    weights = F.split(F.lit(",".join(repr(float(w)) for w in [0.0, *map(weight, range(2 * len(terms)))])), ",").cast("array<double>")
 
     def add(total: Column, x: Column) -> Column:
         return total + F.get(weights, x["code"] + 1) * F.when(x["quoted"], quotation).otherwise(1.0)
