@@ -335,17 +335,41 @@ FACT_STORE_SCHEMA = T.StructType(
     + [T.StructField(m, T.IntegerType()) for m, _ in MEASURES]
 )
 
+PLACEMENTS = T.StructType([FACT_STORE_SCHEMA[c] for c in ("game_id", "dim_season", "game_date")])
+
 
 def fact_table(path: str) -> PartitionedTable:
     """The stored fact table, partitioned by season and, within it, by game date.
 
-    It keeps ``game_id`` and ``src_order`` so later batches can merge. A key's game
-    date never changes and deliveries arrive roughly in game order, so a batch
-    touches few date partitions and a merge rewrites only those.
+    It keeps ``game_id`` and ``src_order`` so later batches can merge. Deliveries arrive roughly
+    in game order, so a batch touches few date partitions and a merge rewrites only those.
     """
     return PartitionedTable(path, ["dim_season", "game_date"], FACT_STORE_SCHEMA)
 
 
+def placement_table(path: str) -> PartitionedTable:
+    """Under which season and date each game's facts are stored in the fact table at ``path``.
+
+    One small row per game finds the facts of a game that has moved since, without reading the facts
+    of other days. It lies beside the fact table.
+    """
+    return PartitionedTable(f"{path}_placements", ["dim_season"], PLACEMENTS, sort_within=["game_id"])
+
+
+def scheduled(games: DataFrame) -> DataFrame:
+    """Season and date of each game, named as in the fact table, and its home team."""
+    return unique_games(games).select(
+        "game_id", F.col("season").alias("dim_season"), F.col("game_date_est").alias("game_date"), "home_team_id"
+    )
+
+
+def place_games(spark: SparkSession, path: str, schedule: DataFrame) -> None:
+    """Record where the facts of games are about to be stored. A place recorded in vain does no harm."""
+    table = placement_table(path)
+    table.create(spark)
+    table.append(schedule.join(table.read(spark), PLACEMENTS.names, "left_anti"))
+
+
 def load_fact_table(spark: SparkSession, details: DataFrame, games: DataFrame, path: str,
                     collisions_path: str | None = None) -> None:
     """Write the fact table, replacing the seasons it covers whole: a game that moved to another
@@ -354,33 +378,92 @@ def load_fact_table(spark: SparkSession, details: DataFrame, games: DataFrame, p
     (date, team, player) collisions are reported to ``collisions_path`` (if given)
     and never fail the load.
     """
-    fact = build_fact(details, games, extra=("game_id", "src_order"))
-    fact_table(path).replace(fact)
+    work_dir(spark)
+    place_games(spark, path, scheduled(games))
+    fact_table(path).replace(build_fact(details, games, extra=("game_id", "src_order")))
     if collisions_path:
         stored = fact_table(path).read(spark)
         report = checks.key_collisions(stored, ["game_date", "dim_team_id", "dim_player_id"])
         report.write.mode("overwrite").parquet(collisions_path)
 
 
+def settle_games(spark: SparkSession, path: str, touched: DataFrame, games: DataFrame, new: DataFrame | None = None) -> DataFrame:
+    """Store the facts of the ``touched`` games (``game_id``) where ``games`` dates them now, together with ``new`` ones.
+
+    Only the dates on which these games are or were stored are read and rewritten. Per game, team and
+    player the fact with the smallest ``src_order`` stays. The places are recorded before the facts move
+    and forgotten after, so a rerun completes a stopped job. Returns the facts of all these dates, with the
+    season and date that they had before in ``_season`` and ``_date`` (NULL for new ones).
+    """
+    table, places = fact_table(path), placement_table(path)
+    for part in (table, places):
+        part.create(spark)
+    touched = touched.select("game_id").distinct()
+    schedule = scheduled(games).join(touched, "game_id", "left_semi").checkpoint()
+    low, high = schedule.agg(F.min("game_id"), F.max("game_id")).first()
+    placed = places.read(spark).where(F.col("game_id").between(low, high)).join(schedule.select("game_id"), "game_id", "left_semi").checkpoint()
+    dates = placed.select(*table.partition_by).union(schedule.select(*table.partition_by)).distinct().checkpoint()
+
+    now = schedule.select("game_id", F.col("dim_season").alias("_new_season"), F.col("game_date").alias("_new_date"), "home_team_id")
+    stored = table.read_touched(spark, dates).withColumns({"_season": F.col("dim_season"), "_date": F.col("game_date")})
+    found = F.col("home_team_id").isNotNull()
+    stored = stored.join(now, "game_id", "left").withColumns({
+        "dim_season": F.when(found, F.col("_new_season")).otherwise(F.col("dim_season")),
+        "game_date": F.when(found, F.col("_new_date")).otherwise(F.col("game_date")),
+        "dim_playing_at_home": F.when(found, F.col("dim_team_id") == F.col("home_team_id")).otherwise(F.col("dim_playing_at_home")),
+    }).select(*FACT_STORE_SCHEMA.names, "_season", "_date")
+    if new is not None:
+        stored = stored.unionByName(table.conform(new), allowMissingColumns=True)
+    merged = dedup_first(stored, FACT_KEY, ["src_order", F.col("_date").isNull()]).checkpoint()
+
+    places.append(schedule.join(placed, PLACEMENTS.names, "left_anti"))
+    table.rewrite(merged.select(*FACT_STORE_SCHEMA.names), dates)
+    gone = placed.join(schedule, PLACEMENTS.names, "left_anti").checkpoint()
+    if not gone.isEmpty():
+        left = places.read_touched(spark, gone.select("dim_season")).join(gone, PLACEMENTS.names, "left_anti")
+        places.rewrite(left.distinct().checkpoint(), gone)
+    return merged
+
+
 def merge_fact_batch(spark: SparkSession, path: str, batch: DataFrame, games: DataFrame) -> None:
     """Merge a later batch of box-score rows into the stored fact table in place.
 
     Per (game, team, player) the fact from the smallest ``src_order`` wins over both
     the table and the batch, so restatements never replace the first delivery and
-    rerunning the same batch changes nothing. Only the game dates the batch touches
-    are read and rewritten; the merged rows are checkpointed first so the rewrite
-    never reads the files it replaces.
+    rerunning the same batch changes nothing. Facts of the batch's games that are stored under another
+    date than ``games`` gives move to the new one. Only the dates that the batch's games
+    have or had are read and rewritten.
     """
     work_dir(spark)
-    table = fact_table(path)
-    table.create(spark)
-    new = table.conform(build_fact(batch, games, extra=("game_id", "src_order"))).persist()
-    existing = table.read_touched(spark, new, "game_date")
-    merged = dedup_first(existing.unionByName(new), FACT_KEY, ["src_order"]).checkpoint()
-    table.write(merged)
+    new = build_fact(batch, games, extra=("game_id", "src_order")).persist()
+    if not new.isEmpty():
+        settle_games(spark, path, new, games, new)
     new.unpersist()
 
 
+def reschedule_games(spark: SparkSession, path: str, games: DataFrame) -> DataFrame:
+    """Move stored facts to the season and date that ``games`` gives now; returns the dates affected.
+
+    One row per season and date that facts left or reached: ``facts_left``, ``facts_arrived``, and
+    ``n_facts`` on it afterwards. Games in their place are not touched, so a rerun changes nothing and returns no rows.
+    """
+    work_dir(spark)
+    places = placement_table(path)
+    now = unique_games(games).select("game_id", F.col("season").alias("_season"), F.col("game_date_est").alias("_date"))
+    here = F.col("dim_season").eqNullSafe(F.col("_season")) & F.col("game_date").eqNullSafe(F.col("_date"))
+    moved = places.read(spark).join(now, "game_id").where(~here).select("game_id").distinct().checkpoint()
+    count = F.count(F.lit(1)).cast("bigint")
+    if moved.isEmpty():
+        return spark.createDataFrame([], "dim_season int, game_date date, facts_left bigint, facts_arrived bigint, n_facts bigint")
+    facts = settle_games(spark, path, moved, games)
+    went = facts.where(~(F.col("dim_season").eqNullSafe(F.col("_season")) & F.col("game_date").eqNullSafe(F.col("_date"))))
+    date = ["dim_season", "game_date"]
+    left = went.groupBy(F.col("_season").alias("dim_season"), F.col("_date").alias("game_date")).agg(count.alias("facts_left"))
+    on = facts.groupBy(*date).agg(count.alias("n_facts"))
+    both = left.join(went.groupBy(*date).agg(count.alias("facts_arrived")), date, "full").join(on, date, "left")
+    return both.select(*date, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("facts_left", "facts_arrived", "n_facts")])
+
+
 def quarantine_game_details(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
     """Write rows naming an unknown game or unreadable minutes to a side table, with the reason.
 

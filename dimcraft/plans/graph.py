@@ -26,11 +26,16 @@ from dimcraft.operators.dedup import dedup_first
 from dimcraft.sources.raw import read_raw
 from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
 
-PLAYER_DELTAS = T.StructType([
-    T.StructField("player_id", T.IntegerType()), T.StructField("player_name", T.StringType()),
-    T.StructField("number_of_games", T.LongType()), T.StructField("total_points", T.LongType()),
-    T.StructField("teams", T.ArrayType(T.IntegerType())), T.StructField("batch", T.LongType()),
+PLAYER_PROPERTIES = T.StructType([
+    T.StructField("player_name", T.StringType()), T.StructField("number_of_games", T.LongType()),
+    T.StructField("total_points", T.LongType()), T.StructField("teams", T.ArrayType(T.IntegerType())),
 ])
+STORED_PLAYERS = T.StructType([
+    T.StructField("identifier", T.StringType()), T.StructField("properties", T.StringType()),
+    T.StructField("batches", T.ArrayType(T.LongType())), T.StructField("bucket", T.IntegerType()),
+])
+#: Parts of the stored player vertices that can be rewritten on their own.
+PLAYER_BUCKETS = 64
 
 
 # ---------------------------------------------------------------- vertices
@@ -280,31 +285,52 @@ def write_edges(e: DataFrame, path: str) -> None:
     _replace_table(e.select(*graph.EDGE_COLUMNS), graph.EDGE_KEY, "edge_type", "edges", path)
 
 
-def player_delta_table(path: str) -> PartitionedTable:
-    """What each delivered batch adds to each player: one partition per batch."""
-    return PartitionedTable(path, ["batch"], PLAYER_DELTAS)
+def player_vertex_table(path: str) -> PartitionedTable:
+    """Player vertices as stored for merges: each also lists the batches that it counts."""
+    return PartitionedTable(path, ["bucket"], STORED_PLAYERS)
 
 
 def merge_player_vertices(path: str, new_rows: DataFrame, batch: int) -> None:
     """Add a batch of delivered box-score rows to the stored player vertices.
 
-    The batch is reduced to one row per player and stored under its own number, so nothing that is
-    stored already is read or rewritten. Batches may come in any order, and a repeated batch
-    replaces itself. :func:`stored_player_vertices` adds the batches up.
+    The vertices of the batch's players are updated in place; only their buckets are rewritten. A vertex
+    counts each batch once, so batches may come in any order, and repeating one, or completing a
+    stopped merge, changes nothing more. Reading costs the same however many batches were merged.
     """
-    delta = player_delta_table(path).conform(player_aggregates(new_rows).withColumn("batch", F.lit(batch))).drop("batch")
-    delta.write.mode("overwrite").parquet(f"{path}/batch={int(batch)}")
+    spark = new_rows.sparkSession
+    work_dir(spark)
+    table = player_vertex_table(path)
+    table.create(spark)
+    id_text = F.col("player_id").cast("string")
+    new = player_aggregates(new_rows).select(
+        id_text.alias("identifier"), F.struct("player_name", "number_of_games", "total_points", "teams").alias("_new"),
+        F.pmod(F.xxhash64(id_text), F.lit(PLAYER_BUCKETS)).cast("int").alias("bucket"),
+    ).checkpoint()
+    stored = table.read_touched(spark, new)
+    both = stored.join(new, ["identifier", "bucket"], "full").withColumn("_old", F.from_json("properties", PLAYER_PROPERTIES))
+    counted = F.coalesce(F.array_contains("batches", batch), F.lit(False)) | F.col("_new").isNull()
+
+    def total(name: str) -> F.Column:
+        a, b = F.col(f"_old.{name}"), F.col(f"_new.{name}")
+        return F.coalesce(a + b, a, b).alias(name)
+
+    none = F.array().cast("array<int>")
+    teams = F.array_sort(F.array_union(F.coalesce("_old.teams", none), F.coalesce("_new.teams", none)))
+    sums = F.struct(
+        F.greatest("_old.player_name", "_new.player_name").alias("player_name"), total("number_of_games"), total("total_points"),
+        teams.alias("teams"),
+    )
+    merged = both.withColumn("_sum", sums).select(
+        "identifier", "bucket",
+        F.when(counted, F.col("properties")).otherwise(json_object(**{c: F.col(f"_sum.{c}") for c in PLAYER_PROPERTIES.names})).alias("properties"),
+        F.when(counted, F.col("batches")).otherwise(F.array_append(F.coalesce("batches", F.array().cast("array<bigint>")), F.lit(batch))).alias("batches"),
+    )
+    table.write(merged.checkpoint())
 
 
 def stored_player_vertices(spark: SparkSession, path: str) -> DataFrame:
-    """One vertex per player over all stored batches."""
-    total = player_delta_table(path).read(spark).groupBy("player_id").agg(
-        F.max("player_name").alias("player_name"),
-        F.sum("number_of_games").cast("bigint").alias("number_of_games"),
-        F.sum("total_points").cast("bigint").alias("total_points"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("teams")))).alias("teams"),
-    )
-    return graph.vertices(total, F.col("player_id"), "player", player_props(total))
+    """The stored player vertices, one per player."""
+    return player_vertex_table(path).read(spark).select("identifier", F.lit("player").alias("type"), "properties")
 
 
 def graph_player_vertices_merge(spark: SparkSession, source_dir: str, split: int | None = None) -> DataFrame:

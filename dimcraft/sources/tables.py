@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from urllib.parse import quote
+from itertools import takewhile
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +55,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the entries of a folder in any file system that Spark reads; None if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(folder)] if store.exists(folder) else None
+
+
+def existing(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Those of ``folders`` that exist; each parent folder is listed once."""
+    names = {parent: set(subfolders(spark, parent) or []) for parent in {f.rpartition("/")[0] for f in folders}}
+    return [f for f in folders if f.rpartition("/")[2] in names[f.rpartition("/")[0]]]
+
+
 @dataclass
 class PartitionedTable:
     """A Parquet table at ``path`` partitioned by ``partition_by``.
@@ -79,7 +95,7 @@ class PartitionedTable:
         if self.schema is None:
             raise ValueError("creating an empty table needs a declared schema")
         empty = spark.createDataFrame([], self.schema)
-        empty.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path)
+        empty.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
     def layout(self, df: DataFrame) -> DataFrame:
         """Arrange rows for writing.
@@ -115,31 +131,60 @@ class PartitionedTable:
         if self.schema is not None:
             self.create(df.sparkSession)
         rows = self.conform(df).checkpoint()
-        # A table has few periods, whatever its size.
-        for (value,) in rows.select(first).distinct().collect():
+        periods = [row[0] for row in rows.select(first).distinct().collect()]  # few, whatever the table's size
+
+        def put(value) -> None:
             part = rows.where(F.col(first).eqNullSafe(F.lit(value))).drop(first)
             if deeper:
                 part = part.hint("rebalance", *deeper).sortWithinPartitions(*deeper, *self.sort_within)
-            name = "__HIVE_DEFAULT_PARTITION__" if value is None else quote(str(value), safe=" ")
             writer = part.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            (writer.partitionBy(*deeper) if deeper else writer).parquet(f"{self.path}/{first}={name}")
+            (writer.partitionBy(*deeper) if deeper else writer).parquet(self.folder([value]))
+
+        with ThreadPoolExecutor(4) as pool:
+            list(pool.map(put, periods))
 
     def append(self, df: DataFrame) -> None:
         """Append rows (new files) without touching existing ones."""
         self.layout(self.conform(df)).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
 
-    def read_touched(self, spark: SparkSession, touched: DataFrame, column: str | None = None) -> DataFrame:
-        """Rows of the partitions whose ``column`` value (default: the first partition
-        column) occurs in ``touched``, NULL included.
+    def folder(self, values: Sequence) -> str:
+        """Where rows with these values of the first partition columns lie."""
+        names = ["__HIVE_DEFAULT_PARTITION__" if v is None else quote(str(v), safe=" ") for v in values]
+        return "/".join([self.path, *(f"{c}={n}" for c, n in zip(self.partition_by, names))])
 
-        The smallest and largest value become a literal range, so the scan skips all
-        partitions outside it; a semi-join on the distinct values drops the rest.
+    def rewrite(self, df: DataFrame, touched: DataFrame) -> None:
+        """Replace the partitions of ``df`` and those of ``touched``; one that ``df`` has no rows for is left empty.
+
+        ``df`` must not read the files that it replaces, so checkpoint it first. A rerun completes a stopped rewrite.
         """
-        col = column or self.partition_by[0]
-        low, high = touched.agg(F.min(col), F.max(col)).first()
-        values = touched.select(F.col(col).alias("_touched")).distinct()
-        table = self.read(spark).where(F.col(col).isNull() | F.col(col).between(F.lit(low), F.lit(high)))
-        return table.join(values, F.col(col).eqNullSafe(F.col("_touched")), "left_semi")
+        self.write(df)
+        keys = self.partition_by
+        left = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]
+        filled = df.select([F.col(c).alias(f"_{c}") for c in keys]).distinct()
+        unfilled = touched.select(*keys).distinct().join(filled, left, "left_anti").collect()
+        emptied = existing(df.sparkSession, [self.folder(values) for values in unfilled])
+        nothing = self.conform(df).drop(*keys).limit(0)
+
+        def clear(folder: str) -> None:
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+        with ThreadPoolExecutor(8) as pool:  # one small job for each
+            list(pool.map(clear, emptied))
+
+    def read_touched(self, spark: SparkSession, touched: DataFrame) -> DataFrame:
+        """All rows of the partitions that occur in ``touched``, NULL included.
+
+        ``touched`` has the first partition column, and may have the ones after it. Only the folders of
+        its values are listed and read; a table has few partitions, whatever its size.
+        """
+        keys = list(takewhile(lambda c: c in touched.columns, self.partition_by))
+        if self.schema is None:
+            raise ValueError("reading single partitions needs a declared schema")
+        folders = [self.folder(row) for row in touched.select(*keys).distinct().collect()]
+        held = existing(spark, folders)
+        if not held:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*held)
 
     def exists(self, spark: SparkSession) -> bool:
         try:
@@ -157,11 +202,7 @@ class PartitionedTable:
         return reader.parquet(self.path)
 
     def partition_values(self, spark: SparkSession) -> list[str]:
-        """Values of the first partition column that hold data.
-
-        Reads no column of the data files: partition values come from the folder names.
-        """
-        if not self.exists(spark):
-            return []
-        rows = self.read(spark).select(F.col(self.partition_by[0]).cast("string")).distinct().collect()
-        return sorted(r[0] for r in rows if r[0] is not None)
+        """Values of the first partition column that have been written, from the folder names alone."""
+        start = f"{self.partition_by[0]}="
+        names = [unquote(n.removeprefix(start)) for n in subfolders(spark, self.path) or [] if n.startswith(start)]
+        return sorted(n for n in names if n != "__HIVE_DEFAULT_PARTITION__")

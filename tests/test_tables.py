@@ -113,10 +113,12 @@ def test_vertex_batches_merge_in_any_order_and_repeat_safely(spark, odd_dir, scr
     want = rows_of(full.columns, full.collect())
     for batch in (1, 3, 2, 3):
         graph.merge_player_vertices(path, details.where(batches[batch]), batch)
-        if batch == 1:
-            before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/batch=1/*.parquet")}
     assert rows_of(full.columns, graph.stored_player_vertices(spark, path).collect()) == want
-    assert before == {f: os.path.getmtime(f) for f in glob.glob(f"{path}/batch=1/*.parquet")}
+    # One player's rows leave the other players' parts of the table alone.
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/bucket=*/*.parquet")}
+    graph.merge_player_vertices(path, details.where(F.col("player_id") == details.first().player_id), 4)
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/bucket=*/*.parquet")}
+    assert len(before) > 10 and len(before.items() - after.items()) == 1
 
 
 def test_reload_drops_what_a_moved_game_left_behind(spark, small_dir, scratch):
@@ -132,6 +134,49 @@ def test_reload_drops_what_a_moved_game_left_behind(spark, small_dir, scratch):
     same_rows(facts.fact_table(path).read(spark).select(*facts.FACT_COLUMNS), want.select(*facts.FACT_COLUMNS))
 
 
+def test_merge_follows_a_moved_game(spark, small_dir, scratch):
+    details, games = read_raw(spark, small_dir, "game_details"), read_raw(spark, small_dir, "games")
+    path = f"{scratch}/fct"
+    facts.load_fact_table(spark, details, games, path)
+    home = F.col("game_id") == details.join(games, "game_id").agg(F.min("game_id")).first()[0]
+    day = games.where(home).first().game_date_est
+    # The game moves into another season and its teams change sides.
+    moved = games.withColumns({
+        "game_date_est": F.when(home, F.date_sub("game_date_est", 300)).otherwise(F.col("game_date_est")),
+        "season": F.when(home, F.col("season") - 1).otherwise(F.col("season")),
+        "home_team_id": F.when(home, F.col("visitor_team_id")).otherwise(F.col("home_team_id")),
+    })
+    again = details.where(home).limit(3)
+    for _ in range(2):
+        facts.merge_fact_batch(spark, path, again, moved)
+        stored = facts.fact_table(path).read(spark)
+        same_rows(stored.select(*facts.FACT_COLUMNS), facts.build_fact(details, moved))
+    others = games.where(~home & (F.col("game_date_est") == F.lit(day))).join(details, "game_id").count()
+    assert others or stored.where(F.col("game_date") == F.lit(day)).isEmpty()
+    assert facts.reschedule_games(spark, path, moved).isEmpty()
+
+
+def test_only_touched_partitions_are_read(spark, scratch):
+    table = PartitionedTable(f"{scratch}/days", ["day", "hour"], T._parse_datatype_string("id long, day date, hour int"))
+    days = spark.range(400).select("id", F.date_add(F.lit(dt.date(2022, 1, 1)), F.col("id").cast("int")).alias("day"), (F.col("id") % 2).cast("int").alias("hour"))
+    table.write(days.unionByName(spark.range(400, 401).select("id", F.lit(None).cast("date").alias("day"), F.lit(0).alias("hour"))))
+    touched = days.where("id IN (3, 390)").unionByName(days.limit(1).withColumns({"id": F.lit(0), "day": F.lit(None).cast("date")}))
+    for columns in (["day"], ["day", "hour"]):
+        read = table.read_touched(spark, touched.select(*columns))
+        assert sorted(r.id for r in read.collect()) == [3, 390, 400]
+        assert len(read.inputFiles()) == 3
+    assert table.read_touched(spark, days.select(F.date_add("day", 9999).alias("day"))).isEmpty()
+    assert len(table.partition_values(spark)) == 400
+
+
+def test_rewrite_empties_partitions_without_rows(spark, scratch):
+    table = PartitionedTable(f"{scratch}/t", ["p"], T._parse_datatype_string("v int, p string"))
+    rows = spark.createDataFrame([(1, "a/b"), (2, "c"), (3, None), (4, "d")], "v int, p string")
+    table.write(rows)
+    table.rewrite(spark.createDataFrame([(5, "c")], "v int, p string"), rows.where("p IS NULL OR p <> 'd'"))
+    assert {(r.v, r.p) for r in table.read(spark).collect()} == {(5, "c"), (4, "d")}
+
+
 def test_full_ingest_drops_vanished_partitions(spark, small_dir, scratch):
     pq = f"{scratch}/less"
     read_raw(spark, small_dir, "web_events").where("event_time < '2023-01-05'").write.parquet(f"{pq}/web_events.parquet")
