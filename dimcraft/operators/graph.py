@@ -128,3 +128,21 @@ def connected_components(
             break
         before = after
     return labels.select("node", F.col("label").alias("component"))
+
+
+def hop_counts(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """The fewest links from any of ``starts`` (``node``) to each node that can be reached: ``node`` and ``hops``.
+
+    ``links`` (``src``, ``dst``) count in both directions. Each round steps from the nodes found last to
+    their neighbours that are new, and is checkpointed; there are as many rounds as the longest way has links.
+    """
+    work_dir(starts.sparkSession)
+    both = links.select("src", "dst").union(links.select("dst", "src")).distinct().checkpoint()
+    found = last = starts.select("node").distinct().withColumn("hops", F.lit(0)).checkpoint()
+    hops = 0
+    while not last.isEmpty():
+        hops += 1
+        near = both.join(last.select(F.col("node").alias("src")), "src").select(F.col("dst").alias("node")).distinct()
+        last = near.join(found, "node", "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
+        found = found.union(last)
+    return found

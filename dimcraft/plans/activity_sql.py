@@ -123,3 +123,28 @@ SELECT CAST(user_id AS VARCHAR) AS user_id, min(event_ts) AS session_start, max(
        first(url ORDER BY event_ts, url NULLS LAST) AS entry_url
 FROM numbered GROUP BY user_id, visit
 """
+
+RECENT_DAYS_AS_BITS = f"""
+WITH packed AS (
+  SELECT user_id, date,
+         coalesce(list_sum(list_transform(list_filter(dates_active, lambda d: date - d BETWEEN 0 AND 31), lambda d: CAST(2 ** (date - d) AS BIGINT))), 0) AS bits
+  FROM ({_USERS_CUMULATED})
+)
+SELECT user_id, date, CAST(bits AS BIGINT) AS activity_bits, CAST(bit_count(CAST(bits % 128 AS BIGINT)) AS INTEGER) AS active_days_7,
+       CAST(bit_count(CAST(bits % 268435456 AS BIGINT)) AS INTEGER) AS active_days_28,
+       bits % 128 > 0 AND bits % 16384 >= 128 AS retained_week
+FROM packed
+"""
+
+USER_DAYS_WITH_RECOVERED_EVENTS = f"""
+WITH e AS ({DISTINCT_VALID_EVENTS}),
+owners AS (
+  SELECT device_id, any_value(user_id) AS owner FROM e WHERE device_id IS NOT NULL
+  GROUP BY device_id HAVING count(DISTINCT user_id) = 1
+)
+SELECT CAST(coalesce(user_id, owner) AS VARCHAR) AS user_id, CAST(event_ts AS DATE) AS date_active,
+       count(user_id) AS known_events, count(*) FILTER (user_id IS NULL) AS recovered_events
+FROM e LEFT JOIN owners USING (device_id)
+WHERE coalesce(user_id, owner) IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -238,18 +238,24 @@ def graph_player_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def graph_teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Connected components of the teammate network, labelled by their smallest player id."""
-    details = read_raw(spark, source_dir, "game_details")
-    nodes = details.select(F.col("player_id").cast("bigint").alias("node"))
-    # A shares_team edge exists exactly when some game pairs the two players on the same
-    # team, so the links come from the pair rows without building edge properties.
+def teammate_links(details: DataFrame) -> DataFrame:
+    """``src`` and ``dst`` of every two players on one team in some game; repeated for each game.
+
+    A shares_team edge exists exactly for these pairs, so the links come from the pair rows
+    without building edge properties.
+    """
     d = first_per_player_game(details).select("game_id", "player_id", "player_name", "team_abbreviation")
     pairs = graph.pair_rows(d, "game_id", "player_id", "player_name", ["team_abbreviation"])
-    links = pairs.where(F.col("a_team_abbreviation") == F.col("b_team_abbreviation")).select(
+    return pairs.where(F.col("a_team_abbreviation") == F.col("b_team_abbreviation")).select(
         F.col("a_player_id").cast("bigint").alias("src"), F.col("b_player_id").cast("bigint").alias("dst")
     )
-    comp = graph.connected_components(nodes, links)
+
+
+def graph_teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected components of the teammate network, labelled by their smallest player id."""
+    details = read_raw(spark, source_dir, "game_details")
+    nodes = details.select(F.col("player_id").cast("bigint").alias("node"))
+    comp = graph.connected_components(nodes, teammate_links(details))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return comp.join(sizes, "component").select(
         F.col("node").cast("string").alias("player_id"), F.col("component").alias("component_id"),
@@ -257,6 +263,30 @@ def graph_teammate_components(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def graph_teammate_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every player, the shortest chain of teammates to the best-connected player of their network.
+
+    That hub has the most different teammates; of several, the smallest id. All networks are searched at
+    once, from their hubs outwards.
+    """
+    work_dir(spark)
+    details = read_raw(spark, source_dir, "game_details")
+    links = teammate_links(details).distinct().checkpoint()
+    both = links.union(links.select("dst", "src"))
+    component = graph.connected_components(details.select(F.col("player_id").cast("bigint").alias("node")), links)
+    degrees = both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("_degree"))
+    rank = F.struct(F.coalesce("_degree", F.lit(0)), -F.col("node"))
+    hubs = component.join(degrees, "node", "left").groupBy("component").agg(F.max_by("node", rank).alias("hub")).checkpoint()
+    hops = graph.hop_counts(hubs.select(F.col("hub").alias("node")), links)
+    nearer = both.join(hops.select(F.col("node").alias("src"), "hops"), "src").join(
+        hops.select(F.col("node").alias("dst"), (F.col("hops") + 1).alias("hops")), ["dst", "hops"]
+    ).groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("next"))
+    return component.join(hubs, "component").join(hops, "node").join(nearer, "node", "left").select(
+        F.col("node").cast("string").alias("player_id"), F.col("hub").cast("string").alias("hub_id"), F.col("hops").alias("n_links"),
+        F.col("next").cast("string").alias("next_player_id"),
+    )
+
+
 def write_teammate_components(spark: SparkSession, source_dir: str, path: str) -> None:
     """Write the player components table."""
     graph_teammate_components(spark, source_dir).write.mode("overwrite").parquet(path)
