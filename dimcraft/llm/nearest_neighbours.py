@@ -111,7 +111,8 @@ def nearest_neighbours(
 
     Ties go to the smaller id. Rows with the query's own id are no candidates. Vectors that are NULL,
     empty, zero, or hold a NULL or non-finite component take no part, on either side, and only vectors
-    of equal length are compared. Every vector is indexed; queries meet the shards in blocks.
+    of equal length are compared. Repeated rows count once; if an id comes with
+    several vectors, the least of them in order of components counts. Every vector is indexed; queries meet the shards in blocks.
     """
     work_dir(vectors.sparkSession)
 
@@ -119,7 +120,8 @@ def nearest_neighbours(
         v = F.col("vector")
         odd = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-        return rows.where("id IS NOT NULL AND vector IS NOT NULL").where(~odd & F.exists(v, lambda x: x != 0)).withColumn("dim", F.size(v))
+        usable = rows.where("id IS NOT NULL AND vector IS NOT NULL").where(~odd & F.exists(v, lambda x: x != 0))
+        return usable.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dim", F.size(v))
 
     rows, asked = usable(vectors), usable(queries)
     shards = max(1, math.ceil(rows.count() / shard_rows))

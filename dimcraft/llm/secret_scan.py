@@ -161,8 +161,8 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[of_kind(k).alias(f"n_{kind[0]}") for k, kind in enumerate([*KINDS, OWNED])],
-        F.size(F.filter("spans", lambda s: s["example"])).cast("long").alias("n_example"),
+        *[of_kind(k).alias(f"n_{kind[0]}") for k, kind in enumerate(KINDS)],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < len(KINDS))), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        listed(F.col("spans")).alias("spans"), of_kind(len(KINDS)).alias("n_owned"),
+        F.size(F.filter("spans", lambda s: s["example"])).cast("long").alias("n_example"),
     )
