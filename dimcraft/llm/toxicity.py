@@ -31,24 +31,31 @@ def sample_share(n: Column, most_rows: int) -> Column:
     return F.greatest(F.lit(1.0), F.least(F.lit(1.0), most_rows / n) * float(1 << 60))
 
 
-def learn_lexicon(labelled: DataFrame, most_rows: int = 20_000, shortest: int = 4) -> list[tuple[str, bool]]:
+def sample_labels(labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+    """``doc_id`` and ``toxic`` of about ``most_rows`` toxic rows and as many others at most, chosen by a hash of the id.
+
+    Rare toxic texts are so learned from in a corpus of any size.
+    """
+    toxic = F.col("toxic") == 1
+    shares = labels.groupBy(toxic.alias("_toxic")).agg(sample_share(F.count("*"), most_rows).alias("_share"))
+    chosen = labels.join(F.broadcast(shares), toxic == F.col("_toxic"))  # two rows
+    return chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 60)) < F.col("_share")).select("doc_id", "toxic").distinct()
+
+
+def learn_lexicon(labelled: DataFrame, shortest: int = 4) -> list[tuple[str, bool]]:
     """Terms of toxic texts as (letters, whole word or not), strongest first.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic``; of toxic rows and of others at most about
-    ``most_rows`` each are read, chosen by a hash of the id, so rare toxic texts are learned from in a corpus of any size. Near copies count once, as they would
+    ``labelled`` has ``text`` and ``toxic``. Near copies count once, as they would
     otherwise make all their words look toxic. A term must be more frequent in toxic texts
     than chance explains, given how many terms are tried, and be hardly ever in others. Every such
     term is kept, unless a stronger one covers it.
     """
     labelled = labelled.where("text IS NOT NULL AND toxic IS NOT NULL")
-    shares = labelled.groupBy((F.col("toxic") == 1).alias("_toxic")).agg(sample_share(F.count("*"), most_rows).alias("_share"))
-    sample = labelled.join(F.broadcast(shares), (F.col("toxic") == 1) == F.col("_toxic"))  # two rows
     in_order = F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+")
     # The least hash of three words in a row: near copies mostly share it, other texts don't.
     triples = F.transform(F.sequence(F.lit(1), F.greatest(F.size("in_order") - 2, F.lit(1))), lambda k: F.xxhash64(F.slice("in_order", k, 3)))
     texts = (
-        sample.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 60)) < F.col("_share"))
-        .select((F.col("toxic") == 1).cast("long").alias("toxic"), in_order.alias("in_order"))
+        labelled.select((F.col("toxic") == 1).cast("long").alias("toxic"), in_order.alias("in_order"))
         .select("toxic", F.filter(F.array_distinct("in_order"), lambda w: F.length(w) >= shortest).alias("words"), F.array_min(triples).alias("likeness"))
         .dropDuplicates(["likeness"])
     ).checkpoint()
@@ -223,7 +230,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, misspelled: float = 0.1,
     """
     work_dir(docs.sparkSession)
     labels = labels.select("doc_id", "toxic").where("toxic IS NOT NULL")
-    terms = learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    # The sample is small by its bound, so texts needn't be shuffled to meet it.
+    terms = learn_lexicon(docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels)), "doc_id"))
     found = find_terms(docs, lexicon_automata(terms)).checkpoint()
     seen = found.join(labels, "doc_id").select((F.col("toxic") == 1).alias("toxic"), F.array_distinct("found.code").alias("codes"))
     # One row for each term, misspelled or not, and label.
