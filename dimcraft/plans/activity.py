@@ -333,8 +333,10 @@ def merge_late_events(spark: SparkSession, path: str, late: DataFrame, through:
     work_dir(spark)
     table = users_cumulated_table(path)
     table.create(spark)
-    late_rows = expand_days(collect_days(counted(late), through), through).withColumnRenamed("dates_active", "_late")
-    known = table.read(spark)
+    users = collect_days(counted(late), through).checkpoint()
+    first = users.agg(F.min("first_day")).first()[0]
+    late_rows = expand_days(users, through).withColumnRenamed("dates_active", "_late")
+    known = table.read(spark).where(F.col("date") >= F.lit(first))  # lists of earlier days can't change
     none = F.array().cast("array<date>")
     merged = F.array_sort(F.array_union(F.coalesce("dates_active", none), "_late"))
     changed = (
