@@ -26,20 +26,22 @@ from dimcraft.sources.tables import work_dir
 QUOTES = [b'"', "«".encode(), "»".encode(), "“".encode(), "”".encode(), "„".encode()]
 
 
-def sample_share(n: Column, most_rows: int) -> Column:
-    """How many of 2 ** 60 hash values to take for about ``most_rows`` of ``n`` rows; never none."""
-    return F.greatest(F.lit(1.0), F.least(F.lit(1.0), most_rows / n) * float(1 << 60))
+def sample_share(own: int, total: int, most_rows: int, least_rows: int) -> int:
+    """How many of 2 ** 60 hash values to take from a label with ``own`` of ``total`` rows."""
+    return int(min(1.0, max(most_rows / max(total, 1), least_rows / max(own, 1))) * (1 << 60))
 
 
-def sample_labels(labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
-    """``doc_id`` and ``toxic`` of about ``most_rows`` toxic rows and as many others at most, chosen by a hash of the id.
+def sample_labels(labels: DataFrame, most_rows: int = 20_000, least_rows: int = 2_000) -> DataFrame:
+    """``doc_id`` and ``toxic`` of about ``most_rows`` rows, chosen by a hash of the id.
 
-    Rare toxic texts are so learned from in a corpus of any size.
+    Of either label at least about ``least_rows`` are taken, if there are as many, so rare toxic texts are learned from
+    in a corpus of any size.
     """
     toxic = F.col("toxic") == 1
-    shares = labels.groupBy(toxic.alias("_toxic")).agg(sample_share(F.count("*"), most_rows).alias("_share"))
-    chosen = labels.join(F.broadcast(shares), toxic == F.col("_toxic"))  # two rows
-    return chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 60)) < F.col("_share")).select("doc_id", "toxic").distinct()
+    counts = dict(labels.groupBy(toxic).count().collect())  # two rows
+    shares = {own: sample_share(n, sum(counts.values()), most_rows, least_rows) for own, n in counts.items()}
+    limit = F.when(toxic, shares.get(True, 0)).otherwise(shares.get(False, 0))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 60)) < limit).select("doc_id", "toxic").distinct()
 
 
 def learn_lexicon(labelled: DataFrame, shortest: int = 4) -> list[tuple[str, bool]]:
