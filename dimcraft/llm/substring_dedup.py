@@ -3,8 +3,8 @@
 Every string of ``length`` bytes contains one anchor: of all its short grams, the one with the
 smallest hash. Equal strings have equal anchors, so it is enough to compare the strings that
 share one. Strings next to each other in a text mostly have the same anchor and travel as one
-segment. Equal segments are counted; where an anchor has several different ones, the suffixes
-that begin in them are sorted, and neighbours with ``length`` common bytes are the repeats.
+segment. Equal segments are counted; the suffixes that begin in the different segments of an
+anchor are sorted, and neighbours with ``length`` common bytes are the repeats.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from dimcraft.sources.tables import work_dir
 
 GRAM = 32
 CHUNK = 1 << 20
+LONGEST = 4096
+TIES = 1 << 16
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -50,22 +52,50 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[: n - width + 1], ahead[width - 1 : n])
 
 
-def segments(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of strings with one anchor: the anchor's hash, a hash of the run's bytes, its start and number of strings."""
-    anchors, prints, starts, counts = [], [], [], []
+def segments(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring strings whose anchors have one hash, at most ``LONGEST`` strings each.
+
+    For each run: the anchor's hash, a hash of the run's bytes, its start, its number of strings, and
+    whether its anchor stands at several places, as in repetitive text, so that the run may repeat itself.
+    """
+    parts = []
     for first in range(0, len(text) - length + 1, CHUNK):
         part = text[first : first + CHUNK + length - 1]
         hashes = gram_hashes(part)
         place = np.uint64((1 << 21) - 1)
         at = (window_minimum((hashes & ~place) | np.arange(len(hashes), dtype=np.uint64), length - GRAM + 1) & place).astype(np.int64)
-        start = np.flatnonzero(np.diff(at, prepend=-1))
-        stop = np.append(start[1:], len(at)) + length - 1
-        anchors.append(hashes[at[start]].view(np.int64))
-        prints.append(np.array([xxhash.xxh3_64_intdigest(part[a:b].data) for a, b in zip(start.tolist(), stop.tolist())], np.uint64).view(np.int64))
-        starts.append(start + first)
-        counts.append(stop - start - length + 1)
-    none = np.empty(0, np.int64)
-    return tuple(np.concatenate([none, *x]) for x in (anchors, prints, starts, counts))
+        anchor = hashes[at].view(np.int64)
+        new = np.diff(anchor, prepend=~anchor[0]) != 0
+        string = np.arange(len(at))
+        start = np.flatnonzero((string - np.maximum.accumulate(np.where(new, string, 0))) % LONGEST == 0)
+        last = np.append(start[1:], len(at)) - 1
+        prints = [xxhash.xxh3_64_intdigest(part[a : b + length].data) for a, b in zip(start.tolist(), last.tolist())]
+        parts.append((anchor[start], np.array(prints, np.uint64).view(np.int64), start + first, last - start + 1, (at[start] != at[last]).astype(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.empty(0, np.int64),) * 5
+
+
+def sort_strings(joined: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """``starts`` in order of the strings up to ``stops``: by the first eight bytes, then ties by the whole string.
+
+    Ties are compared in batches, so that only a batch of strings exists at a time.
+    """
+    words = np.ndarray((len(joined),), ">u8", joined + b"\0" * 8, strides=(1,))[starts].astype(np.uint64)
+    beyond = (8 * np.maximum(8 - (stops - starts), 0)).astype(np.uint64)
+    words = np.where(beyond < 64, words >> np.minimum(beyond, 63) << np.minimum(beyond, 63), np.uint64(0))
+    order = np.argsort(words, kind="stable")
+    words = words[order]
+    same = words[1:] == words[:-1]
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    cuts = np.flatnonzero(words[tied][1:] != words[tied][:-1]) + 1
+    at = 0
+    while at < len(tied):
+        later = np.searchsorted(cuts, at + TIES)
+        end = int(cuts[later]) if later < len(cuts) else len(tied)
+        batch = order[tied[at:end]]
+        keys = [joined[a:b] for a, b in zip(starts[batch].tolist(), stops[batch].tolist())]
+        order[tied[at:end]] = batch[np.array(sorted(range(len(keys)), key=keys.__getitem__), np.int64)]
+        at = end
+    return starts[order]
 
 
 def sort_suffixes(texts: list[bytes], counts: list[int], length: int) -> tuple[np.ndarray, np.ndarray, bytes]:
@@ -97,9 +127,7 @@ def sort_suffixes(texts: list[bytes], counts: list[int], length: int) -> tuple[n
     wanted = np.cumsum(wanted[:-1]) > 0
     seeds = np.flatnonzero(small & wanted)
     stop = np.minimum(seeds + length, end[np.searchsorted(end, seeds)])
-    letters = joined.decode("latin-1")
-    keys = [letters[a:b] for a, b in zip(seeds.tolist(), stop.tolist())]
-    seeds = seeds[np.array(sorted(range(len(keys)), key=keys.__getitem__), np.int64)]
+    seeds = sort_strings(joined, seeds, stop)
     seeds = seeds[np.argsort(symbol[seeds], kind="stable")]  # ends first, whatever byte stands there
     cuts = np.searchsorted(symbol[seeds], np.arange(258))
 
@@ -154,38 +182,44 @@ def remove_repeats(
     A byte is removed if it lies in a string of ``length`` UTF-8 bytes of its text that also begins
     anywhere else, in the same text or another one; all texts are judged as they come. Returns the id,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256`` (of the bytes left). NULL
-    and shorter texts lose nothing. A repeated row is a copy, so all of its text goes. An id must not
-    come with different texts, and rows without an id are left out. Other columns are ignored. Tasks sort about ``task_bytes`` of text; an
+    and shorter texts lose nothing. A repeated row is a copy, so all of its text goes. Ids may be NULL or
+    come with several texts. Other columns are ignored. Tasks sort about ``task_bytes`` of text; an
     anchor with more than ``most_kinds`` different segments has its strings counted by digest instead.
     """
     spark = docs.sparkSession
     work_dir(spark)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    kind = texts.schema["id"].dataType.simpleString()
-
-    parts = ["anchors", "prints", "start", "count"]
+    # Both joins with the texts below belong to one job and have the same key, so the texts are shuffled once.
+    texts = docs.select(
+        F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("key"), F.col(text_col).alias("text")
+    )
+    key_type = texts.schema["key"].dataType.simpleString()
+    id_type = texts.schema["key"].dataType["id"].dataType.simpleString()
+    parts = ["anchor", "print", "start", "count", "folded"]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
-            rows = []
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                rows.append((b - a, hashlib.sha256(data[a:b].data).hexdigest(), *segments(data[a:b], length)))
-            size, digest, *lists = zip(*rows) if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(size, pa.int64()), pa.array(digest, pa.string()), *(pa.array(x, pa.list_(pa.int64())) for x in lists)],
-                ["id", "n_bytes", "digest", *parts],
-            )
-
-    marked = texts.mapInArrow(mark, f"id {kind}, n_bytes long, digest string, " + ", ".join(f"{p} array<long>" for p in parts)).checkpoint()
-    placed = marked.select("id", F.explode(F.arrays_zip(*parts)).alias("s")).select("id", "s.*")
-    # Only segments with a copy, or with an anchor that other segments have too, can hold repeats.
+            rows = [segments(data[a:b], length) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            lists = zip(*rows) if rows else [[]] * len(parts)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["key", *parts])
+
+    marked = texts.mapInArrow(mark, f"key {key_type}, " + ", ".join(f"{p} array<long>" for p in parts)).checkpoint()
+    placed = marked.select("key", F.explode(F.arrays_zip(*parts)).alias("s")).select("key", "s.*")
+    # Only segments whose anchor stands elsewhere too can hold repeats.
+    shared = (
+        placed.groupBy("anchor").agg(F.count("*").alias("n"), F.max("folded").alias("f"), (F.min("print") < F.max("print")).alias("varied"))
+        .where("n > 1 OR f > 0").select("anchor", "varied").checkpoint()
+    )
     different = (
-        placed.groupBy("anchors", "prints").agg(F.count("*").alias("times"), F.min(F.struct("id", "start", "count")).alias("example"))
-        .withColumn("kinds", F.count("*").over(Window.partitionBy("anchors"))).where("times > 1 OR kinds > 1").checkpoint()
+        placed.join(shared, "anchor").groupBy("anchor", "print")
+        .agg(F.count("*").alias("times"), F.max("varied").alias("varied"), F.min(F.struct("key", "start", "count")).alias("example")).checkpoint()
     )
-    compared = different.where(f"kinds BETWEEN 2 AND {most_kinds}")
+    unsure = different.where("varied OR times = 1")  # others repeat as a whole
+    crowded = unsure.groupBy("anchor").count().where(F.col("count") > most_kinds).select("anchor").checkpoint()
+    some_crowded = not crowded.isEmpty()
+    compared = unsure.join(crowded, "anchor", "left_anti") if some_crowded else unsure
     total = compared.agg(F.sum(F.col("example.count") + length)).first()[0] or 0
+    tasks = max(1, math.ceil(total / task_bytes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,17 +228,15 @@ def remove_repeats(
                 at = int(offsets[row])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *(pa.array([p[c] for p in wanted], pa.int64()) for c in ("anchors", "prints", "count")),
+                        *(pa.array([p[c] for p in wanted], pa.int64()) for c in ("anchor", "print", "count")),
                         pa.array([data[at + p["start"] : at + p["start"] + p["count"] + length - 1].tobytes() for p in wanted], pa.binary()),
                     ],
-                    ["anchors", "prints", "count", "bytes"],
+                    ["anchor", "print", "count", "bytes"],
                 )
 
     def with_bytes(wanted: DataFrame) -> DataFrame:
-        lists = wanted.select("anchors", "prints", "example.*").groupBy("id").agg(F.collect_list(F.struct(*parts)).alias("parts"))
-        return texts.join(lists, "id").mapInArrow(cut, "anchors long, prints long, count long, bytes binary")
-
-    tasks = max(1, math.ceil(total / task_bytes))
+        lists = wanted.select("anchor", "print", "example.*").groupBy("key").agg(F.collect_list(F.struct("anchor", "print", "start", "count")).alias("parts"))
+        return texts.join(lists, "key").mapInArrow(cut, "anchor long, print long, count long, bytes binary")
 
     def digest_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,35 +244,34 @@ def remove_repeats(
                 n = row["count"]
                 digests = [xxhash.xxh3_128_digest(row["bytes"][k : k + length]) for k in range(n)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["anchors"]] * n, pa.int64()), pa.array([row["prints"]] * n, pa.int64()), pa.array(range(n), pa.int64()), pa.array(digests, pa.binary())],
-                    ["anchors", "prints", "first", "digest"],
+                    [pa.array([row["anchor"]] * n, pa.int64()), pa.array([row["print"]] * n, pa.int64()), pa.array(range(n), pa.int64()), pa.array(digests, pa.binary())],
+                    ["anchor", "print", "first", "digest"],
                 )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["anchors", "prints"])
+        rows = rows.drop_duplicates(["anchor", "print"])
         found = [runs_of(flags) for flags in repeated_starts(rows["bytes"].tolist(), rows["count"].tolist(), length)]
-        out = rows[["anchors", "prints"]].assign(first=[f[0] for f in found], last=[f[1] for f in found])
+        out = rows[["anchor", "print"]].assign(first=[f[0] for f in found], last=[f[1] for f in found])
         return out[[len(f[0]) > 0 for f in found]]
 
     sorted_out = (
         with_bytes(compared)
-        .groupBy(F.pmod(F.xxhash64("anchors"), F.lit(tasks)).alias("task"))
-        .applyInPandas(compare, "anchors long, prints long, first array<long>, last array<long>")
+        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
+        .applyInPandas(compare, "anchor long, print long, first array<long>, last array<long>")
     )
     whole = different.where("times > 1").select(
-        "anchors", "prints", F.array(F.lit(0).cast("long")).alias("first"), F.array("example.count").alias("last")
+        "anchor", "print", F.array(F.lit(0).cast("long")).alias("first"), F.array("example.count").alias("last")
     )
     repeats = sorted_out.unionByName(whole)
-    busy = different.where(F.col("kinds") > most_kinds)
-    if not busy.isEmpty():
+    if some_crowded:
         # Too many segments to sort in one task: count their strings one by one, over all tasks.
-        strings = with_bytes(busy).mapInArrow(digest_strings, "anchors long, prints long, first long, digest binary").checkpoint()
+        strings = with_bytes(unsure.join(crowded, "anchor", "left_semi")).mapInArrow(digest_strings, "anchor long, print long, first long, digest binary")
+        strings = strings.distinct().checkpoint()
         again = strings.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-        repeats = repeats.unionByName(strings.join(again, "digest").select("anchors", "prints", F.array("first").alias("first"), F.array(F.col("first") + 1).alias("last")))
-    spans = placed.join(repeats, ["anchors", "prints"]).select(
-        "id", F.explode(F.arrays_zip("first", "last")).alias("r"), "start"
-    ).groupBy("id").agg(F.collect_set(F.struct((F.col("start") + F.col("r.first")).alias("a"), (F.col("start") + F.col("r.last") + length - 1).alias("b"))).alias("spans"))
-    spans = spans.checkpoint()
+        repeats = repeats.unionByName(strings.join(again, "digest").select("anchor", "print", F.array("first").alias("first"), F.array(F.col("first") + 1).alias("last")))
+    spans = placed.join(repeats, ["anchor", "print"]).select("key", F.explode(F.arrays_zip("first", "last")).alias("r"), "start").groupBy("key").agg(
+        F.collect_set(F.struct((F.col("start") + F.col("r.first")).alias("a"), (F.col("start") + F.col("r.last") + length - 1).alias("b"))).alias("spans")
+    )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,21 +280,18 @@ def remove_repeats(
             for row, spans in enumerate(batch.column("spans").to_pylist()):
                 text = data[int(offsets[row]) : int(offsets[row + 1])]
                 change = np.zeros(len(text) + 1, np.int32)
-                np.add.at(change, [s["a"] for s in spans], 1)
-                np.add.at(change, [s["b"] for s in spans], -1)
+                np.add.at(change, [s["a"] for s in spans or []], 1)
+                np.add.at(change, [s["b"] for s in spans or []], -1)
                 gone = np.cumsum(change[:-1]) > 0
                 rows.append((len(text), int(gone.sum()), len(runs_of(gone)[0]), hashlib.sha256(text[~gone].tobytes()).hexdigest()))
             size, removed, runs, digest = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(x, pa.int64()) for x in (size, removed, runs)), pa.array(digest, pa.string())],
+                [batch.column("key").field("id"), *(pa.array(x, pa.int64()) for x in (size, removed, runs)), pa.array(digest, pa.string())],
                 ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
             )
 
-    changed = texts.join(spans, "id").select("id", "text", "spans").mapInArrow(remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    same = marked.join(spans, "id", "left_anti").select(
-        "id", "n_bytes", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.col("digest").alias("kept_sha256")
-    )
-    return changed.unionByName(same).withColumnRenamed("id", id_col)
+    left = texts.join(spans, "key", "left").mapInArrow(remove, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return left.withColumnRenamed("id", id_col)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
