@@ -167,5 +167,8 @@ def pack(
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack(token_pieces(read_table(spark, source_dir, "documents"), ranks_file()))
+    """All documents packed into sequences of at most 2048 tokens.
+
+    What is left of tokens, documents and attention cost weighs alike in the choice of a sequence.
+    """
+    return pack(token_pieces(read_table(spark, source_dir, "documents"), ranks_file()), weights=(1.0, 1.0, 1.0))
