@@ -146,3 +146,35 @@ def hop_counts(starts: DataFrame, links: DataFrame) -> DataFrame:
         last = near.join(found, "node", "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
         found = found.union(last)
     return found
+
+
+def importance(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """How much weight reaches each node from important neighbours: ``node`` and ``importance``, 1 on average.
+
+    ``links`` (``src``, ``dst``, ``weight``) count in both directions and add up. In each round a node hands
+    ``damping`` of its importance to its neighbours by weight, or to all nodes alike if it has none; the rest is
+    spread evenly. Rounds are checkpointed and end when the mean change is at most ``tolerance``, which takes
+    at most log(tolerance / 2) / log(damping) of them, however large the graph is. Both ends of a
+    link must be in ``nodes``. NULL nodes, loops and links without a positive weight are left out.
+    """
+    work_dir(nodes.sparkSession)
+    both = links.select("src", "dst", "weight").union(links.select("dst", "src", "weight")).where("src != dst AND weight > 0")
+    both = both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint()
+    sums = both.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total")).checkpoint()
+    shares = both.join(sums.withColumnRenamed("node", "src"), "src").select(
+        F.col("src").alias("node"), "dst", (F.col("weight") / F.col("total")).alias("share")
+    ).checkpoint()
+    state = nodes.where("node IS NOT NULL").select("node").distinct().join(sums, "node", "left").select(
+        "node", F.col("total").isNull().alias("alone"), F.lit(1.0).alias("importance"), F.lit(1.0).alias("change")
+    ).checkpoint()
+    while True:
+        idle, change = state.agg(F.avg(F.when(F.col("alone"), F.col("importance")).otherwise(0.0)), F.avg("change")).first()
+        if change is None or change <= tolerance:
+            return state.select("node", "importance")
+        received = state.join(shares, "node").groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("share") * F.col("importance")).alias("received")
+        )
+        new = F.lit(1 - damping + damping * idle) + damping * F.coalesce("received", F.lit(0.0))
+        state = state.join(received, "node", "left").select(
+            "node", "alone", new.alias("importance"), F.abs(new - F.col("importance")).alias("change")
+        ).checkpoint()

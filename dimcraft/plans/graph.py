@@ -287,6 +287,14 @@ def graph_teammate_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def graph_player_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's importance in the teammate network, 1 on average; games played together are the weights."""
+    details = read_raw(spark, source_dir, "game_details")
+    links = teammate_links(details).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    ranked = graph.importance(details.select(F.col("player_id").cast("bigint").alias("node")), links)
+    return ranked.select(F.col("node").cast("string").alias("player_id"), "importance")
+
+
 def write_teammate_components(spark: SparkSession, source_dir: str, path: str) -> None:
     """Write the player components table."""
     graph_teammate_components(spark, source_dir).write.mode("overwrite").parquet(path)
