@@ -124,6 +124,20 @@ SELECT CAST(user_id AS VARCHAR) AS user_id, min(event_ts) AS session_start, max(
 FROM numbered GROUP BY user_id, visit
 """
 
+BOX_SCORE_FUNNEL = f"""
+WITH v AS (SELECT user_id, url, event_ts, CAST(event_ts AS DATE) AS date FROM ({DISTINCT_VALID_EVENTS}) WHERE user_id IS NOT NULL),
+a AS (SELECT * FROM v WHERE url = '/login'),
+b AS (SELECT v.* FROM v WHERE url = '/search'
+      AND EXISTS (FROM a WHERE a.user_id = v.user_id AND a.date = v.date AND a.event_ts < v.event_ts)),
+c AS (SELECT v.* FROM v WHERE url = '/api/v1/boxscore'
+      AND EXISTS (FROM b WHERE b.user_id = v.user_id AND b.date = v.date AND b.event_ts < v.event_ts)),
+steps AS (SELECT 1 AS step, * FROM a UNION ALL SELECT 2, * FROM b UNION ALL SELECT 3, * FROM c),
+pages AS (FROM (VALUES (1, '/login'), (2, '/search'), (3, '/api/v1/boxscore')) AS p(step, url))
+SELECT d.date, p.step, p.url, count(DISTINCT s.user_id) AS n_users
+FROM (SELECT DISTINCT date FROM a) d CROSS JOIN pages p LEFT JOIN steps s ON s.date = d.date AND s.step = p.step
+GROUP BY ALL
+"""
+
 RECENT_DAYS_AS_BITS = f"""
 WITH packed AS (
   SELECT user_id, date,
