@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dimcraft.functions.times import parse_event_time
-from dimcraft.plans.sessions import GAP_MINUTES, SESSIONS, sessions_of
+from dimcraft.plans.sessions import GAP_MINUTES, SESSIONS, sessions_of, visits_of
 from dimcraft.sources.tables import PartitionedTable, new_run_dir, work_dir
 from dimcraft.streaming.jobs import WEB_EVENTS_STORE, _run, append_new, stream_table, web_events_store
 
@@ -43,7 +43,11 @@ def mend_sessions(spark: SparkSession, table: PartitionedTable, events: Partitio
     Reads the days that these users' sessions near the batch cover. A repeated batch changes nothing.
     """
     table.create(spark)
-    fresh = sessions_of(batch).select("user_id", F.col("session_start").alias("_from"), F.col("session_end").alias("_to")).checkpoint()
+    midnights = F.date_diff(F.col("session_end").cast("date"), "session_date").alias("midnights")
+    if not table.partition_values(spark):  # the first sessions: there is nothing to mend
+        table.write(sessions_of(events.read(spark)).select(*SESSIONS.names, midnights))
+        return
+    fresh = visits_of(batch).select("user_id", F.col("session_start").alias("_from"), F.col("session_end").alias("_to")).checkpoint()
     days = [r[0] for r in fresh.select(F.explode(F.sequence(F.col("_from").cast("date"), F.col("_to").cast("date"))).alias("day")).distinct().collect()]
     if not days:
         return
@@ -53,17 +57,15 @@ def mend_sessions(spark: SparkSession, table: PartitionedTable, events: Partitio
 
     covered = old.select(F.explode(F.sequence("session_date", F.date_add("session_date", F.col("midnights")))).alias("day"))
     touched = covered.union(spark.createDataFrame([(d,) for d in days], "day date")).distinct()
-    own = events.read_touched(spark, touched).join(
-        fresh.select(F.col("user_id").cast("bigint").alias("user_id")).distinct(), "user_id", "left_semi"
-    )
-    new = sessions_of(own).join(fresh, "user_id").where(F.col("_from").between(F.col("session_start"), F.col("session_end"))).select(
-        *SESSIONS.names, F.date_diff(F.col("session_end").cast("date"), "session_date").alias("midnights")
+    own = sessions_of(events.read_touched(spark, touched), fresh.select("user_id"))
+    new = own.join(fresh, "user_id").where(F.col("_from").between(F.col("session_start"), F.col("session_end"))).select(
+        *SESSIONS.names, midnights
     ).distinct().checkpoint()
 
     places = old.select(*table.partition_by).union(new.select(*table.partition_by)).distinct().checkpoint()
-    others = table.read_touched(spark, places).join(old.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
-    others = others.join(new.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
-    table.rewrite(others.unionByName(new).checkpoint(), places)
+    replaced = old.select("user_id", "session_start").union(new.select("user_id", "session_start"))
+    others = table.read_touched(spark, places).join(replaced, ["user_id", "session_start"], "left_anti").select(*new.columns)
+    table.rewrite(others.checkpoint().union(new), places)
 
 
 def start_sessions(events: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
@@ -78,12 +80,11 @@ def start_sessions(events: DataFrame, folder: str, checkpoint: str) -> Streaming
     quarantine = PartitionedTable(f"{folder}/quarantine", ["batch_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        e = batch.withColumn("event_ts", parse_event_time(F.col("event_time"))).persist()
+        e = batch.withColumn("event_ts", parse_event_time(F.col("event_time")))
         quarantine.write(e.where("event_ts IS NULL").drop("event_ts").withColumn("batch_id", F.lit(batch_id)))
         valid = e.where("event_ts IS NOT NULL").withColumn("day", F.col("event_ts").cast("date"))
         append_new(spark, stored, valid, WEB_EVENTS_STORE.names)
         mend_sessions(spark, table, stored, valid)
-        e.unpersist()
 
     return events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
