@@ -225,7 +225,8 @@ def actors_scd_incremental(spark: SparkSession, source_dir: str, year: int = LAS
 # ---------------------------------------------------------------- table jobs
 
 def actors_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, [PERIOD], ACTORS_SCHEMA, sort_within=[KEY])
+    # One history makes a row for every period; tasks write these where they arise, without a shuffle.
+    return PartitionedTable(path, [PERIOD], ACTORS_SCHEMA, sort_within=[KEY], rebalance=False)
 
 
 def actors_scd_table(path: str) -> PartitionedTable:

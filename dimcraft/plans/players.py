@@ -372,7 +372,8 @@ def player_season_class_asof(spark: SparkSession, source_dir: str, as_of: int =
 # ---------------------------------------------------------------- table jobs
 
 def players_table(path: str) -> PartitionedTable:
-    return PartitionedTable(path, [PERIOD], PLAYERS_SCHEMA, sort_within=[KEY])
+    # One history makes a row for every period; tasks write these where they arise, without a shuffle.
+    return PartitionedTable(path, [PERIOD], PLAYERS_SCHEMA, sort_within=[KEY], rebalance=False)
 
 
 def players_scd_table(path: str) -> PartitionedTable:

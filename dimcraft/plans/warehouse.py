@@ -50,8 +50,9 @@ def tables_in(folder: str) -> dict[str, PartitionedTable]:
         "actors_history_scd": actors.actors_scd_table(f"{folder}/actors_history_scd"),
         "fct_game_details": facts.fact_table(f"{folder}/fct_game_details"),
         "users_cumulated": activity.users_cumulated_table(f"{folder}/users_cumulated"),
-        "vertices": PartitionedTable(f"{folder}/vertices", ["type"], text_columns(VERTEX_COLUMNS)),
-        "edges": PartitionedTable(f"{folder}/edges", ["edge_type"], text_columns(EDGE_COLUMNS)),
+        # Of three kinds each, so every task can write its own file of each without another shuffle.
+        "vertices": PartitionedTable(f"{folder}/vertices", ["type"], text_columns(VERTEX_COLUMNS), rebalance=False),
+        "edges": PartitionedTable(f"{folder}/edges", ["edge_type"], text_columns(EDGE_COLUMNS), rebalance=False),
     }
 
 
