@@ -37,7 +37,9 @@ def edges(
     )
 
 
-def pair_rows(df: DataFrame, group: str, member: str, name: str, fields: Sequence[str]) -> DataFrame:
+def pair_rows(
+    df: DataFrame, group: str, member: str, name: str, fields: Sequence[str], partitions: int | None = None
+) -> DataFrame:
     """Unordered pairs of rows within each ``group``: members ``a > b`` with both names
     present and different (so namesakes never pair).
 
@@ -45,10 +47,15 @@ def pair_rows(df: DataFrame, group: str, member: str, name: str, fields: Sequenc
     (the same exchange feeds both sides) and joined with itself. The output is one row per pair, which is what the pair
     edges aggregate; a very large group is split across tasks by the adaptive
     skew-join handling rather than held by one task.
+
+    Pairs outnumber rows many times, so parts that suit the rows may be too large for work on the
+    pairs. ``partitions`` deals the groups over that many parts instead.
     """
     keep = [group, member, name, *fields]
     # Filtered before the two sides part, so that both read the same shuffled rows.
     d = df.select(*keep).where(F.col(group).isNotNull() & F.col(member).isNotNull() & F.col(name).isNotNull())
+    if partitions:
+        d = d.repartition(partitions, group)
     a = d.select(*[F.col(c).alias(f"a_{c}") for c in keep])
     b = d.select(*[F.col(c).alias(f"b_{c}") for c in keep])
     cond = (

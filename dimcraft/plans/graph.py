@@ -36,6 +36,8 @@ STORED_PLAYERS = T.StructType([
 ])
 #: Parts of the stored player vertices that can be rewritten on their own.
 PLAYER_BUCKETS = 64
+#: Box-score rows whose pairs one task makes and counts: about ten times as many.
+ROWS_PER_PAIR_TASK = 50_000
 
 
 # ---------------------------------------------------------------- vertices
@@ -113,22 +115,26 @@ def plays_in_edges_of(d: DataFrame) -> DataFrame:
 
 
 def pair_edges_from(details: DataFrame) -> DataFrame:
-    return pair_edges_of(first_per_player_game(details))
+    return pair_edges_of(first_per_player_game(details), pair_tasks(details))
 
 
-def pair_edges_of(first_rows: DataFrame) -> DataFrame:
+def pair_tasks(rows: DataFrame) -> int:
+    """Over how many tasks to deal the games of ``rows``, so that a task's pairs fit its memory at any size."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_PAIR_TASK))
+
+
+def pair_edges_of(first_rows: DataFrame, tasks: int) -> DataFrame:
     d = first_rows.select("game_id", "player_id", "player_name", "team_abbreviation", "pts")
-    pairs = graph.pair_rows(d, "game_id", "player_id", "player_name", ["team_abbreviation", "pts"])
-    etype = F.when(F.col("a_team_abbreviation") == F.col("b_team_abbreviation"), F.lit("shares_team")).otherwise(
-        F.lit("plays_against")
-    )
-    agg = pairs.groupBy(F.col("a_player_id").alias("a"), F.col("b_player_id").alias("b"), etype.alias("edge_type")).agg(
+    pairs = graph.pair_rows(d, "game_id", "player_id", "player_name", ["team_abbreviation", "pts"], tasks)
+    teammates = F.coalesce(F.col("a_team_abbreviation") == F.col("b_team_abbreviation"), F.lit(False))
+    agg = pairs.groupBy(F.col("a_player_id").alias("a"), F.col("b_player_id").alias("b"), teammates.alias("teammates")).agg(
         F.count(F.lit(1)).cast("bigint").alias("num_games"),
         F.sum("a_pts").cast("bigint").alias("subject_pts"),
         F.sum("b_pts").cast("bigint").alias("object_pts"),
     )
     return graph.edges(
-        agg, F.col("a"), "player", F.col("b"), "player", F.col("edge_type"),
+        agg, F.col("a"), "player", F.col("b"), "player",
+        F.when(F.col("teammates"), F.lit("shares_team")).otherwise(F.lit("plays_against")),
         json_object(num_games=F.col("num_games"), subject_pts=F.col("subject_pts"), object_pts=F.col("object_pts")),
     )
 
@@ -139,7 +145,7 @@ def all_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     first_rows = first_per_player_game(read_raw(spark, source_dir, "game_details")).select(
         "player_id", "game_id", "player_name", "start_position", "pts", "team_id", "team_abbreviation"
     ).checkpoint()
-    return plays_in_edges_of(first_rows).unionByName(pair_edges_of(first_rows))
+    return plays_in_edges_of(first_rows).unionByName(pair_edges_of(first_rows, pair_tasks(first_rows)))
 
 
 # ---------------------------------------------------------------- queries
@@ -245,7 +251,7 @@ def teammate_links(details: DataFrame) -> DataFrame:
     without building edge properties.
     """
     d = first_per_player_game(details).select("game_id", "player_id", "player_name", "team_abbreviation")
-    pairs = graph.pair_rows(d, "game_id", "player_id", "player_name", ["team_abbreviation"])
+    pairs = graph.pair_rows(d, "game_id", "player_id", "player_name", ["team_abbreviation"], pair_tasks(details))
     return pairs.where(F.col("a_team_abbreviation") == F.col("b_team_abbreviation")).select(
         F.col("a_player_id").cast("bigint").alias("src"), F.col("b_player_id").cast("bigint").alias("dst")
     )
