@@ -17,6 +17,8 @@ from dimcraft.sources.tables import work_dir
 VERTEX_COLUMNS = ["identifier", "type", "properties"]
 EDGE_COLUMNS = ["subject_identifier", "subject_type", "object_identifier", "object_type", "edge_type", "properties"]
 EDGE_KEY = EDGE_COLUMNS[:5]
+#: Links that one task of :func:`importance` holds.
+LINKS_PER_PART = 1_000_000
 
 
 def vertices(df: DataFrame, id_col: Column, vtype: str, props: Column) -> DataFrame:
@@ -164,19 +166,24 @@ def importance(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolera
     at most log(tolerance / 2) / log(damping) of them, however large the graph is. Both ends of a
     link must be in ``nodes``. NULL nodes, loops and links without a positive weight are left out.
     """
-    work_dir(nodes.sparkSession)
+    spark = nodes.sparkSession
+    work_dir(spark)
     both = links.select("src", "dst", "weight").union(links.select("dst", "src", "weight")).where("src != dst AND weight > 0")
     both = both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint()
     sums = both.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total")).checkpoint()
     shares = both.join(sums.withColumnRenamed("node", "src"), "src").select(
         F.col("src").alias("node"), "dst", (F.col("weight") / F.col("total")).alias("share")
     ).checkpoint()
+    # Dealt by node once and kept so: rounds shuffle what nodes hand on, not the links.
+    shares = shares.repartition(max(spark.sparkContext.defaultParallelism, -(-shares.count() // LINKS_PER_PART)), "node").persist()
+    shares.count()
     state = nodes.where("node IS NOT NULL").select("node").distinct().join(sums, "node", "left").select(
         "node", F.col("total").isNull().alias("alone"), F.lit(1.0).alias("importance"), F.lit(1.0).alias("change")
     ).checkpoint()
     while True:
         idle, change = state.agg(F.avg(F.when(F.col("alone"), F.col("importance")).otherwise(0.0)), F.avg("change")).first()
         if change is None or change <= tolerance:
+            shares.unpersist()
             return state.select("node", "importance")
         received = state.join(shares, "node").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("share") * F.col("importance")).alias("received")
