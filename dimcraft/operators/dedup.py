@@ -21,5 +21,9 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Col
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once (hash aggregate with map-side combine)."""
-    return df.dropDuplicates()
+    """Exact repeated rows once, for tables in which most rows occur once.
+
+    Looking for repeats before the shuffle would drop few rows and hold all those of a
+    scanned file split in memory, however large it is; so rows are shuffled first.
+    """
+    return df.repartition(*df.columns).dropDuplicates()

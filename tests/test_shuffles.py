@@ -8,6 +8,7 @@ import re
 import pytest
 
 from dimcraft.operators import graph as graph_operators
+from dimcraft.operators.dedup import distinct_rows
 from dimcraft.plans import activity, actors, erasure, graph, players, sessions, warehouse
 from dimcraft.sources.tables import PartitionedTable
 from dimcraft.streaming import jobs
@@ -58,6 +59,13 @@ def test_a_batch_is_compared_with_stored_rows_in_one_shuffle(spark, scratch):
     assert [p.count("Exchange") for p in plans] == [1, 1]
 
 
+def test_mostly_distinct_rows_are_shuffled_before_repeats_are_looked_for(spark):
+    rows = distinct_rows(spark.createDataFrame([(1, None), (1, None), (2, "a"), (2, "b")], "n int, s string"))
+    after, _, before = plan_of(rows).partition("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before and "Exchange" not in before
+    assert sorted(map(str, (tuple(r) for r in rows.collect()))) == ["(1, None)", "(2, 'a')", "(2, 'b')"]
+
+
 def test_more_box_scores_are_paired_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(graph, "ROWS_PER_PAIR_TASK", 1)
     rows = [(g, p, f"P{p}", "T", 1, g * 10 + p) for g in range(50) for p in range(4)]
