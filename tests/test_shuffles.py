@@ -66,6 +66,22 @@ def test_mostly_distinct_rows_are_shuffled_before_repeats_are_looked_for(spark):
     assert sorted(map(str, (tuple(r) for r in rows.collect()))) == ["(1, None)", "(2, 'a')", "(2, 'b')"]
 
 
+def test_streamed_events_are_shuffled_before_repeats_are_looked_for(spark, scratch, monkeypatch):
+    plans = []
+    append = PartitionedTable.append
+
+    def watched(table, df):
+        plans.append(plan_of(df))
+        append(table, df)
+
+    monkeypatch.setattr(PartitionedTable, "append", watched)
+    rows = [("/a", None, 1, 1, "h", str(DAY))] * 2 + [("/a", None, None, 1, "h", str(DAY))]
+    spark.createDataFrame(rows, jobs.SCHEMAS["web_events"]).write.parquet(f"{scratch}/web_events.parquet")
+    assert jobs.web_events_stream_ingest(spark, scratch).count() == 2
+    after, _, before = plans[0].partition("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before and "Exchange" not in before
+
+
 def test_more_box_scores_are_paired_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(graph, "ROWS_PER_PAIR_TASK", 1)
     rows = [(g, p, f"P{p}", "T", 1, g * 10 + p) for g in range(50) for p in range(4)]
