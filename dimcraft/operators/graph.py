@@ -78,8 +78,11 @@ def outgoing(v: DataFrame, e: DataFrame) -> DataFrame:
 
 
 def dangling_edges(v: DataFrame, e: DataFrame) -> DataFrame:
-    """Edges whose subject or object is not a vertex, with which end is missing."""
-    keys = v.select("identifier", "type").distinct()
+    """Edges whose subject or object is not a vertex, with which end is missing.
+
+    Edges far outnumber vertices, so each task looks them up among its vertices instead of sorting them.
+    """
+    keys = v.select("identifier", "type").distinct().hint("shuffle_hash")
     s = keys.select(F.col("identifier").alias("subject_identifier"), F.col("type").alias("subject_type"),
                     F.lit(True).alias("_s"))
     o = keys.select(F.col("identifier").alias("object_identifier"), F.col("type").alias("object_type"),

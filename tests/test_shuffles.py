@@ -92,6 +92,20 @@ def test_more_box_scores_are_paired_by_more_tasks(spark, monkeypatch):
     assert edges.count() == 6
 
 
+def test_dangling_edges_are_found_without_sorting_edges(spark):
+    vertices = spark.createDataFrame([("1", "player", "{}"), ("2", "player", "{}"), ("2", "game", "{}")], graph_operators.VERTEX_COLUMNS)
+    ends = [("2", "player", "1", "player"), ("1", "player", "1", "game"), ("3", "player", "2", "game"), ("3", "player", "4", "player")]
+    edges = spark.createDataFrame([(*e, "link", "{}") for e in ends], graph_operators.EDGE_COLUMNS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = graph_operators.dangling_edges(vertices, edges)
+        assert "Sort" not in plan_of(found)
+        got = sorted((r.subject_identifier, r.object_identifier, r.missing_subject, r.missing_object) for r in found.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == [("1", "1", False, True), ("3", "2", True, False), ("3", "4", True, True)]
+
+
 def test_importance_shuffles_links_once(spark, monkeypatch):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
